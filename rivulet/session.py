@@ -64,3 +64,25 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder under the shared root for one run of ``job``."""
     return os.path.join(shared_root(spark), "rivulet", job, uuid.uuid4().hex)
+
+
+_SHIPPED_FLAG = "spark.rivulet.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session).
+
+    Steps that run Python on executors (pandas state functions) refer to functions of this
+    package; the package is zipped into the shared folder and added to the session's Python
+    path, as ``--py-files`` would.
+    """
+    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(shared_root(spark), "rivulet", "package", uuid.uuid4().hex)
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "rivulet"), "zip", os.path.dirname(package_dir), "rivulet")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_FLAG, "true")
