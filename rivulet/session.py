@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
+from rivulet.files import write_bytes
+
 # Options every job in the library assumes: UTC instants, adaptive execution with skew-join
 # splitting, and Arrow for the few pandas-backed steps.
 DEFAULT_CONF = {
@@ -73,16 +77,26 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per session).
 
     Steps that run Python on executors (pandas state functions) refer to functions of this
-    package; the package is zipped into the shared folder and added to the session's Python
-    path, as ``--py-files`` would.
+    package. Where it is not installed on the executors, the package is zipped in memory,
+    written to the shared folder and added to the session's Python path, as ``--py-files``
+    would.
     """
     if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
         return
-    import shutil
-
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(shared_root(spark), "rivulet", "package", uuid.uuid4().hex)
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(target, "rivulet"), "zip", os.path.dirname(package_dir), "rivulet")
+    archive = os.path.join(shared_root(spark), "rivulet", "package", uuid.uuid4().hex, "rivulet.zip")
+    write_bytes(archive, _package_zip())
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_FLAG, "true")
+
+
+def _package_zip() -> bytes:
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, parent))
+    return buffer.getvalue()
