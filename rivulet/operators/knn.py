@@ -71,38 +71,46 @@ def _cell(c: str, origin: float, size: float) -> F.Column:
     return F.floor((F.col(c) - F.lit(origin)) / F.lit(size)).cast("long")
 
 
-def neighbours(train: DataFrame, queries: DataFrame, k: int, exclude_self: bool = False) -> DataFrame:
-    """The k nearest training points of each query: ``qid, tid, label, d2, rank``.
+def _collapse_coincident(train: DataFrame, keep: int) -> DataFrame:
+    """At most ``keep`` training points per exact location: those with the smallest ids.
+
+    Points at one location are equally far from every query and ties go to the smaller id,
+    so the others can never be among a query's ``keep`` nearest. The ranked filter is planned
+    as a per-partition group limit before the shuffle, so a location holding a large share of
+    all points sends only ``keep`` rows per input partition.
+    """
+    w = Window.partitionBy("x", "y").orderBy("tid")
+    return train.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= keep).drop("_r")
+
+
+def nearest(train: DataFrame, places: DataFrame, k: int) -> DataFrame:
+    """The k nearest training points (``tid, label, x, y``) of each place (``pid, qx, qy``):
+    ``pid, tid, label, d2``, exact, level by level up the grid pyramid.
 
-    Each level's candidates and the still-unresolved queries are checkpointed, so the plan of
+    Each level's candidates and the still-unresolved places are checkpointed, so the plan of
     a level does not repeat the levels before it.
     """
-    t = _xy(train, "tid")
-    q = _xy(queries, "qid").select("qid", F.col("x").alias("qx"), F.col("y").alias("qy"))
-    g, levels, x0, y0 = _grid(t, q.select(F.col("qx").alias("x"), F.col("qy").alias("y")), k)
+    g, levels, x0, y0 = _grid(train, places.select(F.col("qx").alias("x"), F.col("qy").alias("y")), k)
     around = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    pending = q
+    pending = places
     found = []
     for level in range(levels):
         size = g * (2 ** level)
-        tc = t.select("tid", "label", "x", "y", _cell("x", x0, size).alias("cx"), _cell("y", y0, size).alias("cy"))
-        probes = pending.select("qid", "qx", "qy", F.explode(around).alias("o")).select(
-            "qid", "qx", "qy", (_cell("qx", x0, size) + F.col("o.dx")).alias("cx"),
+        tc = train.select("tid", "label", "x", "y", _cell("x", x0, size).alias("cx"), _cell("y", y0, size).alias("cy"))
+        probes = pending.select("pid", "qx", "qy", F.explode(around).alias("o")).select(
+            "pid", "qx", "qy", (_cell("qx", x0, size) + F.col("o.dx")).alias("cx"),
             (_cell("qy", y0, size) + F.col("o.dy")).alias("cy"))
-        cand = probes.join(tc, ["cx", "cy"])
-        if exclude_self:
-            cand = cand.where(F.col("qid") != F.col("tid"))
         d2 = (F.col("qx") - F.col("x")) ** 2 + (F.col("qy") - F.col("y")) ** 2
-        cand = cand.select("qid", "tid", "label", d2.alias("d2"))
-        ranked = cand.withColumn("rank", F.row_number().over(Window.partitionBy("qid").orderBy("d2", "tid"))).where(
-            F.col("rank") <= k).checkpoint()
+        cand = probes.join(tc, ["cx", "cy"]).select("pid", "tid", "label", d2.alias("d2"))
+        ranked = cand.withColumn("rank", F.row_number().over(Window.partitionBy("pid").orderBy("d2", "tid"))).where(
+            F.col("rank") <= k).drop("rank").checkpoint()
         if level == levels - 1:
             found.append(ranked)
             break
-        stats = ranked.groupBy("qid").agg(F.count(F.lit(1)).alias("n"), F.max("d2").alias("kd2"))
-        done_ids = stats.where((F.col("n") >= k) & (F.col("kd2") <= F.lit(size * size))).select("qid")
-        found.append(ranked.join(done_ids, "qid", "left_semi"))
-        pending = pending.join(done_ids, "qid", "left_anti").checkpoint()
+        stats = ranked.groupBy("pid").agg(F.count(F.lit(1)).alias("n"), F.max("d2").alias("kd2"))
+        done_ids = stats.where((F.col("n") >= k) & (F.col("kd2") <= F.lit(size * size))).select("pid")
+        found.append(ranked.join(done_ids, "pid", "left_semi"))
+        pending = pending.join(done_ids, "pid", "left_anti").checkpoint()
         if pending.isEmpty():
             break
     out = found[0]
@@ -111,6 +119,27 @@ def neighbours(train: DataFrame, queries: DataFrame, k: int, exclude_self: bool
     return out
 
 
+def neighbours(train: DataFrame, queries: DataFrame, k: int, exclude_self: bool = False) -> DataFrame:
+    """The k nearest training points of each query: ``qid, tid, label, d2, rank``.
+
+    Queries at one location share their neighbours, so the search runs once per distinct
+    location and the result is joined back to the queries there. With ``exclude_self`` the
+    search finds k + 1 neighbours per location and each query drops its own point, which
+    leaves exactly its k nearest among the others.
+    """
+    want = k + 1 if exclude_self else k
+    t = _collapse_coincident(_xy(train, "tid").where(F.col("x").isNotNull() & F.col("y").isNotNull()), want)
+    q = _xy(queries, "qid").where(F.col("x").isNotNull() & F.col("y").isNotNull()).select(
+        "qid", F.col("x").alias("qx"), F.col("y").alias("qy"))
+    places = q.groupBy("qx", "qy").agg(F.min("qid").alias("pid"))
+    near = nearest(t, places, want)
+    per_query = q.join(places, ["qx", "qy"]).join(near, "pid")
+    if exclude_self:
+        per_query = per_query.where(F.col("qid") != F.col("tid"))
+    rank = F.row_number().over(Window.partitionBy("qid").orderBy("d2", "tid"))
+    return per_query.select("qid", "tid", "label", "d2", rank.alias("rank")).where(F.col("rank") <= k)
+
+
 def vote(neigh: DataFrame) -> DataFrame:
     """Majority label per query, ties to the smallest label."""
     counts = neigh.groupBy("qid", "label").agg(F.count(F.lit(1)).alias("votes"))
