@@ -8,8 +8,9 @@ run starts at or before it. At most one alarm per run; deadlines pending at the
 
 Batch plan, without a per-key sequential loop:
 
-1. previous value: a lag inside each (key, time block), with the last value of the key's
-   earlier blocks as the carry for a block's first row;
+1. previous value: a lag inside each (key, block), with the last value of the key's earlier
+   blocks as the carry for a block's first row; blocks are balanced ranges of the
+   ``(event_time, seq)`` order;
 2. run id: the running count of falls, again block-local plus a carried count;
 3. per (key, run): the first rise and the run's start, by aggregation;
 4. each run is joined to the next run of its key on ``run + 1``.
@@ -23,18 +24,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.scan import BLOCK, KEY, time_block, with_scan_columns
-
-# Event-time seconds per scan block.
-TIME_BLOCK_SECONDS = 600
+from rivulet.operators.scan import BLOCK, KEY, range_blocks, with_scan_columns
 
 
 def rising_value_alarms(rows: DataFrame, key: str = "name", value: str = "data", time_col: str = "event_time",
-                        order: str = "seq", delay_seconds: float = 1.0,
-                        block_seconds: int = TIME_BLOCK_SECONDS) -> DataFrame:
-    """One row per alarm: ``key`` and ``alarm_time`` (the deadline)."""
-    scanned = with_scan_columns(rows.select(key, value, time_col, order), [key],
-                                time_block(F.col(time_col), block_seconds))
+                        order: str = "seq", delay_seconds: float = 1.0, blocks: int | None = None) -> DataFrame:
+    """One row per alarm: ``key`` and ``alarm_time`` (the deadline).
+
+    ``blocks`` is the number of ranges the ``(time_col, order)`` order is cut into.
+    """
+    ranged = range_blocks(rows.select(key, value, time_col, order), [time_col, order], blocks)
+    scanned = with_scan_columns(ranged, [key], F.col(BLOCK))
     ordering = F.struct(F.col(time_col), F.col(order))
     w = Window.partitionBy(KEY, BLOCK).orderBy(time_col, order)
     local = scanned.withColumn("_prev_local", F.lag(value).over(w)).withColumn(

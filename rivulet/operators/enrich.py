@@ -20,12 +20,11 @@ from rivulet.operators.scan import (
     attach_carries,
     last_carry,
     order_block,
-    time_block,
+    range_blocks,
     with_scan_columns,
 )
 
 SEQ_BLOCK = 1 << 20
-RULE_TIME_BLOCK_SECONDS = 10
 
 
 def parse_delimited_lines(lines: DataFrame, channel: str = "channel", text: str = "value") -> DataFrame:
@@ -91,12 +90,13 @@ def attach_filtered_rule(clicks: DataFrame, rules: DataFrame, accept: Column) ->
     return clicks.select("seq", "name", "data", value.alias("rule_value"))
 
 
-def attach_latest_rule(clicks: DataFrame, rules: DataFrame, block_seconds: int = RULE_TIME_BLOCK_SECONDS) -> DataFrame:
+def attach_latest_rule(clicks: DataFrame, rules: DataFrame, blocks: int | None = None) -> DataFrame:
     """Attach the whole latest rule record seen so far (one global slot) to every click.
 
     Rules and clicks are interleaved by time, rules first at equal instants and later
-    ``rule_id`` later among rules. The slot is carried across time blocks, so no task holds
-    more than one block of the interleaved stream.
+    ``rule_id`` later among rules. The interleaved stream is cut into ``blocks`` balanced
+    ranges of that order and the slot is carried across them, so no task holds more than one
+    range, however bursty the times.
     """
     rule_rec = F.struct(F.col("rule_id"), F.col("rule_time"), F.col("value"))
     rule_rows = rules.select(
@@ -108,7 +108,7 @@ def attach_latest_rule(clicks: DataFrame, rules: DataFrame, block_seconds: int =
         F.col("event_time").alias("_t"), F.lit(1).alias("_kind"), F.col("seq").alias("_pos"),
         F.lit(None).cast(rule_rows.schema["_rule"].dataType).alias("_rule"), "seq", "name", "data")
     events = rule_rows.unionByName(click_rows)
-    scanned = with_scan_columns(events, [], time_block(F.col("_t"), block_seconds))
+    scanned = with_scan_columns(range_blocks(events, ["_t", "_kind", "_pos"], blocks), [], F.col(BLOCK))
     w = Window.partitionBy(KEY, BLOCK).orderBy("_t", "_kind", "_pos").rowsBetween(Window.unboundedPreceding, 0)
     scanned = scanned.withColumn("_rule_local", F.last("_rule", ignorenulls=True).over(w))
     order = F.struct(F.col("_t"), F.col("_pos"))

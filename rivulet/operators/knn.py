@@ -19,6 +19,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.session import cut_lineage
+
 # Training points expected per finest cell.
 POINTS_PER_CELL = 8
 
@@ -103,14 +105,15 @@ def nearest(train: DataFrame, places: DataFrame, k: int) -> DataFrame:
         d2 = (F.col("qx") - F.col("x")) ** 2 + (F.col("qy") - F.col("y")) ** 2
         cand = probes.join(tc, ["cx", "cy"]).select("pid", "tid", "label", d2.alias("d2"))
         ranked = cand.withColumn("rank", F.row_number().over(Window.partitionBy("pid").orderBy("d2", "tid"))).where(
-            F.col("rank") <= k).drop("rank").checkpoint()
+            F.col("rank") <= k).drop("rank")
+        ranked = cut_lineage(ranked)
         if level == levels - 1:
             found.append(ranked)
             break
         stats = ranked.groupBy("pid").agg(F.count(F.lit(1)).alias("n"), F.max("d2").alias("kd2"))
         done_ids = stats.where((F.col("n") >= k) & (F.col("kd2") <= F.lit(size * size))).select("pid")
         found.append(ranked.join(done_ids, "pid", "left_semi"))
-        pending = pending.join(done_ids, "pid", "left_anti").checkpoint()
+        pending = cut_lineage(pending.join(done_ids, "pid", "left_anti"))
         if pending.isEmpty():
             break
     out = found[0]

@@ -22,6 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rivulet.session import cut_lineage
+
 KEY = "_scan_key"
 BLOCK = "_scan_block"
 
@@ -38,6 +40,22 @@ def time_block(ts: Column, seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
 
 
+def range_blocks(df: DataFrame, order: Sequence[str | Column], blocks: int | None = None) -> DataFrame:
+    """Add the block column: the index of the range of ``order`` a row falls in.
+
+    Spark's range partitioning samples the input and cuts the full order into ``blocks``
+    ranges of about equal row counts (default: the session's shuffle partitions), so the
+    blocks stay balanced when the order values are bursty, even when many rows share one
+    instant (later ``order`` columns break the tie).
+
+    Each plan of a range exchange samples its own ranges, so the assignment is computed once
+    and checkpointed: every later use (the in-block scan, the block summaries) and every
+    recovered task sees the same blocks.
+    """
+    n = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut_lineage(df.repartitionByRange(n, *order).withColumn(BLOCK, F.spark_partition_id().cast("long")))
+
+
 @dataclass(frozen=True)
 class Carry:
     """A value handed to each block from the key's earlier blocks.

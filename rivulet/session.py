@@ -8,7 +8,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.files import write_bytes
 
@@ -65,6 +65,18 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written below the shared folder (a reliable checkpoint).
+
+    Later stages read the written rows, so their plans do not repeat the steps before, and a
+    lost executor is recovered from the shared files instead of by recomputation.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(os.path.join(shared_root(spark), "rivulet", "checkpoints"))
+    return df.checkpoint()
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder under the shared root for one run of ``job``."""
     return os.path.join(shared_root(spark), "rivulet", job, uuid.uuid4().hex)

@@ -86,7 +86,7 @@ def test_alarms(spark):
     df = spark.createDataFrame(
         [(i, k, v, 0, base + dt.timedelta(milliseconds=ms)) for i, (k, v, ms) in enumerate(rows)], CLICK_SCHEMA)
     got = sorted((r.name, int((r.alarm_time - base).total_seconds() * 1000))
-                 for r in alarms.rising_value_alarms(df, block_seconds=1).collect())
+                 for r in alarms.rising_value_alarms(df, blocks=3).collect())
     assert got == [("1", 1000), ("3", 1000), ("3", 3000)]
 
 
