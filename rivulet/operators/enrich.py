@@ -82,11 +82,10 @@ def attach_filtered_rule(clicks: DataFrame, rules: DataFrame, accept: Column) ->
     instant come first), so a click sees it when its event time is at or after the earliest
     accepted rule time. That instant is one scalar, evaluated once as a scalar subquery.
     """
-    first = rules.where(accept).select(F.min_by("rule_time", F.struct("rule_time", "rule_id")).alias("t"),
-                                       F.min_by("value", F.struct("rule_time", "rule_id")).alias("v"))
-    first_time = first.select("t").scalar()
-    first_value = first.select("v").scalar()
-    value = F.when(F.col("event_time") >= first_time, first_value).cast("int")
+    first = rules.where(accept).select(
+        F.min_by(F.struct(F.col("rule_time").alias("t"), F.col("value").alias("v")),
+                 F.struct("rule_time", "rule_id")).alias("first")).scalar()
+    value = F.when(F.col("event_time") >= first["t"], first["v"]).cast("int")
     return clicks.select("seq", "name", "data", value.alias("rule_value"))
 
 
