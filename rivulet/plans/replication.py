@@ -80,8 +80,7 @@ def cdc_retract_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def cdc_start_position(spark: SparkSession, folder: str) -> DataFrame:
     """Changes from ``START_MS`` on, without the snapshot reads."""
-    changes = decoded(spark, folder)
-    return changes.where(F.col("type").isin("insert", "update", "delete") & (F.col("ts_ms") >= START_MS))
+    return chg.from_start_position(decoded(spark, folder), "timestamp", timestamp_ms=START_MS)
 
 
 def cdc_reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,3 +87,37 @@ def decode_changes(raw: DataFrame, database: str, table: str, server: str | None
 def route(changes: DataFrame) -> dict[str, DataFrame]:
     """Split decoded changes by operation type, one DataFrame per apply step."""
     return {t: changes.where(F.col("type") == t) for t in KNOWN_TYPES}
+
+
+# Where capture starts: the whole snapshot and log, only changes from a log position or change
+# time on, or only changes after the newest position present when capture first starts.
+START_MODES = ("initial", "offset", "timestamp", "latest")
+
+
+def from_start_position(changes: DataFrame, mode: str = "initial", offset: int | None = None,
+                        timestamp_ms: int | None = None, pinned_seq: int | None = None) -> DataFrame:
+    """Decoded changes (``seq, type, ts_ms, ...``) from a start position on.
+
+    ``initial`` keeps the snapshot reads and every change. The other modes skip the snapshot:
+    ``offset`` keeps changes with ``seq >= offset``, ``timestamp`` those with
+    ``ts_ms >= timestamp_ms``, and ``latest`` those after ``pinned_seq``, the newest position
+    seen when capture first started (see ``latest_position``); a restarted job passes the same
+    pinned value so it does not skip what arrived in between.
+    """
+    if mode not in START_MODES:
+        raise ValueError(f"unknown start mode {mode!r}; expected one of {START_MODES}")
+    if mode == "initial":
+        return changes
+    live = changes.where(F.col("type") != "read")
+    if mode == "offset":
+        return live.where(F.col("seq") >= F.lit(offset))
+    if mode == "timestamp":
+        return live.where(F.col("ts_ms") >= F.lit(timestamp_ms))
+    if pinned_seq is None:
+        return live.where(F.lit(False))
+    return live.where(F.col("seq") > F.lit(pinned_seq))
+
+
+def latest_position(changes: DataFrame) -> int | None:
+    """The newest log position present now: one scalar, to pin a ``latest`` start."""
+    return changes.agg(F.max("seq")).first()[0]

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from replay_model import FIELDS, as_rows, replay
+from replay_model import as_rows, replay
 from rivulet.operators import cdc
 from rivulet.plans import replication
 from rivulet.sources import changes as chg
@@ -167,3 +167,21 @@ def test_replay_matches_model_on_random_logs(spark, log, replace):
         return
     assert rows(cdc.replay(events, mode=mode, block_rows=4)) == as_rows(expected)
     assert sorted(r.seq for r in cdc.duplicate_inserts(events, block_rows=4).collect()) == sorted(rejected)
+
+
+def test_start_positions(spark):
+    rows = [(1, "read", 100), (2, "read", 100), (3, "insert", 200), (4, "update", 300), (5, "delete", 400),
+            (6, "insert", None)]
+    changes = spark.createDataFrame(rows, "seq BIGINT, type STRING, ts_ms BIGINT")
+
+    def seqs(df):
+        return sorted(r.seq for r in df.collect())
+
+    assert seqs(chg.from_start_position(changes)) == [1, 2, 3, 4, 5, 6]
+    assert seqs(chg.from_start_position(changes, "offset", offset=2)) == [3, 4, 5, 6]
+    assert seqs(chg.from_start_position(changes, "timestamp", timestamp_ms=300)) == [4, 5]
+    pinned = chg.latest_position(changes.where("seq <= 4"))
+    assert seqs(chg.from_start_position(changes, "latest", pinned_seq=pinned)) == [5, 6]
+    assert seqs(chg.from_start_position(changes, "latest")) == []
+    with pytest.raises(ValueError):
+        chg.from_start_position(changes, "earliest")
