@@ -153,3 +153,39 @@ def asof_enrich_stream(parsed_lines: DataFrame) -> DataFrame:
     ship_package(parsed_lines.sparkSession)
     return lines.groupBy("id").applyInPandasWithState(
         _enrich_step, ENRICH_OUTPUT, ENRICH_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+CURRENT_OUTPUT = "seq BIGINT, id STRING, name STRING, age STRING, city STRING"
+
+
+def _current_step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    rows = pd.concat(frames, ignore_index=True)
+    current: Any = state.get if state.exists else None
+    dims = rows[rows["channel"] == "dim"]
+    if len(dims):
+        latest = dims.loc[dims["seq"].idxmax()]
+        if current is None or latest["seq"] > current[0]:
+            current = (int(latest["seq"]), latest["age"], latest["city"])
+        state.update(current)
+    mains = rows[rows["channel"] == "main"]
+    if len(mains):
+        yield pd.DataFrame({
+            "seq": mains["seq"].astype("int64"), "id": k[0], "name": mains["name"],
+            "age": None if current is None else current[1], "city": None if current is None else current[2],
+        })
+
+
+def current_enrich_stream(parsed_lines: DataFrame) -> DataFrame:
+    """Current-value enrichment on a stream of parsed valid lines.
+
+    Per id and micro-batch, the batch's dimension lines first update the id's stored current
+    value (latest by ``seq``); then the batch's main lines of that id take it. The dimension
+    lives in the query's state store, so a batch touches only the ids it carries.
+    """
+    lines = parsed_lines.select("seq", "channel", "id", "name", "age", "city")
+    ship_package(parsed_lines.sparkSession)
+    return lines.groupBy("id").applyInPandasWithState(
+        _current_step, CURRENT_OUTPUT, ENRICH_STATE, "append", GroupStateTimeout.NoTimeout)
