@@ -1,12 +1,21 @@
 """Exact k-nearest-neighbour classification of 2-D points.
 
 The model is the table of labelled points. Prediction never compares every query with every
-training point. Points are placed on a pyramid of grids whose cell size doubles per level;
-at level L a query looks at its own cell and the 8 around it (cell size ``g * 2**L``). Every
-training point within distance ``g * 2**L`` of the query lies in those 9 cells, so when the
-query's k-th nearest candidate is within that distance the answer is exact and the query is
-done; otherwise it moves up a level. Dense regions resolve at fine levels with few candidates,
-sparse ones at coarse levels, and the top level covers the whole extent.
+training point. Training points sit on a pyramid of square cells: at the finest level a
+cell has side ``g0``, and each level up merges 2 x 2 cells, up to one root cell holding every
+point. A search descends the pyramid level by level, keeping per query a frontier of cells:
+
+- from the cells' point counts and farthest corners, an upper bound ``U`` on the query's
+  k-th nearest distance (the smallest corner distance within which the frontier holds at
+  least k points);
+- cells whose nearest corner is farther than ``U`` are dropped: none of their points can be
+  among the k nearest;
+- cells with few points are opened into candidate points; the others are replaced by their
+  non-empty children on the next level.
+
+The finest side is chosen from the data so that the densest cell is split down to a few
+points, so a dense cluster is opened only where it faces the query. The candidates hold the k
+nearest points, which a final ranking picks out.
 
 Neighbours are ordered by (squared distance, point id); the prediction is the most frequent
 label among the k, ties to the smallest label.
@@ -15,14 +24,24 @@ label among the k, ties to the smallest label.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.session import cut_lineage
 
-# Training points expected per finest cell.
+# Training points expected per cell of the density-sized base grid.
 POINTS_PER_CELL = 8
+# A frontier cell with at most this many points is opened into its points.
+LEAF_POINTS = 32
+# Levels descended per step of the search.
+LEVELS_PER_STEP = 2
+FRONTIER_COLUMNS = ("pid", "qx", "qy", "lvl", "cx", "cy", "n", "opened")
+CANDIDATE_TYPE = "struct<pid: bigint, tid: bigint, label: double, d2: double>"
+# Levels below the base grid are added until the densest cell holds at most LEAF_POINTS
+# points, but never more than this many.
+MAX_EXTRA_LEVELS = 30
 
 
 def training_points(points: DataFrame) -> DataFrame:
@@ -54,25 +73,54 @@ def _xy(df: DataFrame, id_col: str) -> DataFrame:
                      *[c for c in df.columns if c == "label"])
 
 
-def _grid(train: DataFrame, queries: DataFrame, k: int) -> tuple[float, int, float, float]:
-    """Finest cell size, number of levels, and grid origin, from one aggregate of scalars."""
-    both = train.select("x", "y").unionByName(queries.select("x", "y"))
-    s = both.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
-    n = train.count()
-    if s[0] is None or n == 0:
-        return 1.0, 1, 0.0, 0.0
-    x0, x1, y0, y1 = s
-    extent = max(x1 - x0, y1 - y0, 1e-9)
-    cells = max(n / max(POINTS_PER_CELL, k), 1.0)
-    g = extent / math.sqrt(cells)
-    levels = max(1, math.ceil(math.log2(max(extent * math.sqrt(2) / g, 1.0))) + 1)
-    return g, levels, x0, y0
+@dataclass(frozen=True)
+class Pyramid:
+    """Cell geometry: origin, finest side, root level, and a safety margin for cell boxes."""
+
+    x0: float
+    y0: float
+    side: float
+    top: int
+    margin: float
 
 
-def _cell(c: str, origin: float, size: float) -> F.Column:
+def _pyramid(train: DataFrame, k: int) -> Pyramid | None:
+    """Geometry from the training points' bounds, count and densest base cell (scalars only)."""
+    s = train.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y"), F.count(F.lit(1))).first()
+    if not s[4]:
+        return None
+    x0, x1, y0, y1, n = s
+    extent = max(x1 - x0, y1 - y0, 1e-9)
+    base = extent / math.sqrt(max(n / max(POINTS_PER_CELL, k), 1.0))
+    densest = train.groupBy(_finest("x", x0, base), _finest("y", y0, base)).count().agg(F.max("count")).first()[0]
+    extra = 0
+    if densest > LEAF_POINTS:
+        extra = min(MAX_EXTRA_LEVELS, math.ceil(math.log(densest / LEAF_POINTS, 4)) + 1)
+    side = base / (2 ** extra)
+    top = max(0, math.ceil(math.log2(extent / side + 1.0)))
+    # Cell boxes are widened by this much so that rounding never puts a point outside its box.
+    margin = max(side * 1e-6, (abs(x0) + abs(y0) + extent) * 1e-12)
+    return Pyramid(x0, y0, side, top, margin)
+
+
+def _finest(c: str, origin: float, size: float) -> Column:
     return F.floor((F.col(c) - F.lit(origin)) / F.lit(size)).cast("long")
 
 
+def _box_d2(geo: Pyramid) -> tuple[Column, Column]:
+    """Squared distances from (qx, qy) to the nearest and farthest points of cell (lvl, cx, cy)."""
+    width = F.lit(geo.side) * F.pow(F.lit(2.0), F.col("lvl"))
+    lo_x = F.lit(geo.x0) + F.col("cx") * width - F.lit(geo.margin)
+    hi_x = F.lit(geo.x0) + (F.col("cx") + 1) * width + F.lit(geo.margin)
+    lo_y = F.lit(geo.y0) + F.col("cy") * width - F.lit(geo.margin)
+    hi_y = F.lit(geo.y0) + (F.col("cy") + 1) * width + F.lit(geo.margin)
+    near_x = F.greatest(lo_x - F.col("qx"), F.col("qx") - hi_x, F.lit(0.0))
+    near_y = F.greatest(lo_y - F.col("qy"), F.col("qy") - hi_y, F.lit(0.0))
+    far_x = F.greatest(F.abs(F.col("qx") - lo_x), F.abs(F.col("qx") - hi_x))
+    far_y = F.greatest(F.abs(F.col("qy") - lo_y), F.abs(F.col("qy") - hi_y))
+    return near_x * near_x + near_y * near_y, far_x * far_x + far_y * far_y
+
+
 def _collapse_coincident(train: DataFrame, keep: int) -> DataFrame:
     """At most ``keep`` training points per exact location: those with the smallest ids.
 
@@ -87,39 +135,67 @@ def _collapse_coincident(train: DataFrame, keep: int) -> DataFrame:
 
 def nearest(train: DataFrame, places: DataFrame, k: int) -> DataFrame:
     """The k nearest training points (``tid, label, x, y``) of each place (``pid, qx, qy``):
-    ``pid, tid, label, d2``, exact, level by level up the grid pyramid.
+    ``pid, tid, label, d2``, exact, by a level-by-level descent of the cell pyramid.
 
-    Each level's candidates and the still-unresolved places are checkpointed, so the plan of
-    a level does not repeat the levels before it.
+    Each level's frontier is checkpointed, so the plan of a level does not repeat the levels
+    before it.
     """
-    g, levels, x0, y0 = _grid(train, places.select(F.col("qx").alias("x"), F.col("qy").alias("y")), k)
-    around = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    pending = places
+    geo = _pyramid(train, k)
+    if geo is None:
+        return places.select("pid").where(F.lit(False)).select(
+            "pid", F.lit(None).cast("long").alias("tid"), F.lit(None).cast("double").alias("label"),
+            F.lit(None).cast("double").alias("d2"))
+    # Read by every level: written once with its finest cell.
+    points = cut_lineage(train.select("tid", "label", "x", "y", _finest("x", geo.x0, geo.side).alias("fx"),
+                                      _finest("y", geo.y0, geo.side).alias("fy")))
+    level = F.explode(F.sequence(F.lit(0), F.lit(geo.top))).alias("lvl")
+    counts = cut_lineage(points.select(level, "fx", "fy").select(
+        "lvl", F.call_function("shiftright", F.col("fx"), F.col("lvl")).alias("cx"),
+        F.call_function("shiftright", F.col("fy"), F.col("lvl")).alias("cy")
+    ).groupBy("lvl", "cx", "cy").agg(F.count(F.lit(1)).alias("n")))
+    near2, far2 = _box_d2(geo)
+    by_far = Window.partitionBy("pid").orderBy("far2", "lvl", "cx", "cy").rowsBetween(Window.unboundedPreceding, 0)
+
+    frontier = places.select("pid", "qx", "qy", F.lit(geo.top).alias("lvl"), F.lit(0).cast("long").alias("cx"),
+                             F.lit(0).cast("long").alias("cy")).join(counts, ["lvl", "cx", "cy"]).select(
+        *FRONTIER_COLUMNS[:-1], F.lit(False).alias("opened"))
     found = []
-    for level in range(levels):
-        size = g * (2 ** level)
-        tc = train.select("tid", "label", "x", "y", _cell("x", x0, size).alias("cx"), _cell("y", y0, size).alias("cy"))
-        probes = pending.select("pid", "qx", "qy", F.explode(around).alias("o")).select(
-            "pid", "qx", "qy", (_cell("qx", x0, size) + F.col("o.dx")).alias("cx"),
-            (_cell("qy", y0, size) + F.col("o.dy")).alias("cy"))
+    lvl = geo.top
+    while True:
+        ranked = frontier.withColumn("far2", far2).withColumn("near2", near2).withColumn(
+            "seen", F.sum("n").over(by_far))
+        bound = F.min(F.when(F.col("seen") >= k, F.col("far2"))).over(Window.partitionBy("pid"))
+        kept = ranked.withColumn("bound", bound).where(
+            F.col("bound").isNull() | (F.col("near2") <= F.col("bound"))).select(*FRONTIER_COLUMNS)
+        to_open = kept.where(~F.col("opened") & ((F.col("n") <= LEAF_POINTS) | (F.lit(lvl) == 0)))
+        at_level = points.select("tid", "label", "x", "y", F.shiftright("fx", lvl).alias("cx"),
+                                 F.shiftright("fy", lvl).alias("cy"))
         d2 = (F.col("qx") - F.col("x")) ** 2 + (F.col("qy") - F.col("y")) ** 2
-        cand = probes.join(tc, ["cx", "cy"]).select("pid", "tid", "label", d2.alias("d2"))
-        ranked = cand.withColumn("rank", F.row_number().over(Window.partitionBy("pid").orderBy("d2", "tid"))).where(
-            F.col("rank") <= k).drop("rank")
-        ranked = cut_lineage(ranked)
-        if level == levels - 1:
-            found.append(ranked)
-            break
-        stats = ranked.groupBy("pid").agg(F.count(F.lit(1)).alias("n"), F.max("d2").alias("kd2"))
-        done_ids = stats.where((F.col("n") >= k) & (F.col("kd2") <= F.lit(size * size))).select("pid")
-        found.append(ranked.join(done_ids, "pid", "left_semi"))
-        pending = cut_lineage(pending.join(done_ids, "pid", "left_anti"))
-        if pending.isEmpty():
+        opened = to_open.join(at_level, ["cx", "cy"]).select("pid", "tid", "label", d2.alias("d2"))
+        if lvl == 0:
+            found.append(opened)
             break
+        # The next level is up to LEVELS_PER_STEP finer; a cell too big to open is replaced by
+        # its non-empty descendants there.
+        below = max(lvl - LEVELS_PER_STEP, 0)
+        shift = lvl - below
+        leaves = kept.where(F.col("opened") | (F.col("n") <= LEAF_POINTS)).withColumn("opened", F.lit(True))
+        parents = kept.where(~F.col("opened") & (F.col("n") > LEAF_POINTS)).select(
+            "pid", "qx", "qy", F.col("cx").alias("px"), F.col("cy").alias("py"))
+        descendants = counts.where(F.col("lvl") == below).select(
+            "lvl", "cx", "cy", "n", F.shiftright("cx", shift).alias("px"), F.shiftright("cy", shift).alias("py"))
+        expanded = parents.join(descendants, ["px", "py"]).select(*FRONTIER_COLUMNS[:-1], F.lit(False).alias("opened"))
+        # The candidates and the next frontier are written together, so neither is recomputed.
+        step = cut_lineage(leaves.unionByName(expanded).withColumn("_c", F.lit(None).cast(CANDIDATE_TYPE)).unionByName(
+            opened.select(F.struct("pid", "tid", "label", "d2").alias("_c")), allowMissingColumns=True))
+        found.append(step.where(F.col("_c").isNotNull()).select("_c.*"))
+        frontier = step.where(F.col("_c").isNull()).select(*FRONTIER_COLUMNS)
+        lvl = below
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
-    return out
+    rank = F.row_number().over(Window.partitionBy("pid").orderBy("d2", "tid"))
+    return out.withColumn("_r", rank).where(F.col("_r") <= k).drop("_r")
 
 
 def neighbours(train: DataFrame, queries: DataFrame, k: int, exclude_self: bool = False) -> DataFrame:
@@ -131,7 +207,8 @@ def neighbours(train: DataFrame, queries: DataFrame, k: int, exclude_self: bool
     leaves exactly its k nearest among the others.
     """
     want = k + 1 if exclude_self else k
-    t = _collapse_coincident(_xy(train, "tid").where(F.col("x").isNotNull() & F.col("y").isNotNull()), want)
+    t = cut_lineage(_collapse_coincident(_xy(train, "tid").where(F.col("x").isNotNull() & F.col("y").isNotNull()),
+                                         want))
     q = _xy(queries, "qid").where(F.col("x").isNotNull() & F.col("y").isNotNull()).select(
         "qid", F.col("x").alias("qx"), F.col("y").alias("qy"))
     places = q.groupBy("qx", "qy").agg(F.min("qid").alias("pid"))

@@ -49,3 +49,16 @@ def test_leave_one_out_matches_brute_force_with_a_hot_location(spark):
     want = brute(train, [(i, xy) for i, xy, _ in train], 4, exclude_self=True)
     assert got == want
     assert not any(math.isnan(v) for v in got.values())
+
+
+def test_classify_matches_brute_force_near_a_dense_cluster(spark):
+    rng = random.Random(3)
+    # A tight cluster of distinct points, sparse points around it, and queries on all sides.
+    train = [(i, (1.0 + rng.uniform(-1e-6, 1e-6), 1.0 + rng.uniform(-1e-6, 1e-6)), float(i % 2)) for i in range(400)]
+    train += [(i, (rng.uniform(-3, 5), rng.uniform(-3, 5)), float(rng.randrange(2))) for i in range(400, 440)]
+    queries = [(1000 + i, (rng.uniform(-4, 6), rng.uniform(-4, 6))) for i in range(60)]
+    queries += [(2000 + i, (1.0 + rng.uniform(-1e-5, 1e-5), 1.0 + rng.uniform(-1e-5, 1e-5))) for i in range(20)]
+    t = spark.createDataFrame([(i, [x, y], lab) for i, (x, y), lab in train], SCHEMA)
+    q = spark.createDataFrame([(i, [x, y], None) for i, (x, y) in queries], SCHEMA)
+    got = {r.point_id: r.predicted_label for r in knn.classify(t, q.select("point_id", "features"), 4).collect()}
+    assert got == brute(train, queries, 4)
