@@ -35,11 +35,11 @@ def test_split_rules(spark):
 
 
 def test_word_count_of_the_sample_text(spark):
-    text = ["hello world", "hello test", "nihao test"] * 4 + ["kiba 518"]
+    text = ["hello world", "hello test", "nihao test"] * 4 + ["zeta 518"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(text)], "line_id BIGINT, value STRING")
     got = {r.word: (r["count"], r.weighted_fold) for r in words.word_counts(words.tokens(df)).collect()}
     assert got == {"hello": (8, 71), "test": (8, 71), "world": (4, 31), "nihao": (4, 31),
-                   "kiba": (1, 1), "518": (1, 1)}
+                   "zeta": (1, 1), "518": (1, 1)}
     running = words.running_word_count(words.tokens(df), block_lines=3).where("word = 'hello'")
     assert [r.running_count for r in running.orderBy("line_id", "position").collect()] == list(range(1, 9))
 
