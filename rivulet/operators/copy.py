@@ -34,7 +34,15 @@ def poll_with_next_cursor(source: DataFrame, cursor: int, key: str = "id", ts: s
 
 
 def missing_rows(polled: DataFrame, target: DataFrame, key: str = "id") -> DataFrame:
-    """Polled rows whose key the target lacks (each key once)."""
+    """Polled rows whose key the target lacks (each key once).
+
+    The target is read only within the polled keys' range (two scalars), a filter that
+    reaches the Parquet scan: for a log whose keys grow with time, statistics skip the files
+    and row groups of earlier copies instead of shuffling the whole replica on every poll.
+    """
+    lo, hi = polled.agg(F.min(key), F.max(key)).first()
+    if lo is not None:
+        target = target.where(F.col(key).between(lo, hi))
     return polled.join(target.select(key), key, "left_anti").dropDuplicates([key])
 
 
@@ -63,8 +71,20 @@ class PolledCopy:
     base: DataFrame | None = None
     columns: tuple[str, ...] = ("id", "loginfo", "create_timestamp")
 
+    def __post_init__(self) -> None:
+        self._last: tuple[int, int] | None = None
+
     def _committed(self) -> tuple[int, int]:
-        """The newest committed (batch id, cursor), or (-1, initial cursor) before any."""
+        """The newest committed (batch id, cursor), or (-1, initial cursor) before any.
+
+        Read from storage once (a restarted job resumes there); afterwards this copy's own
+        commits keep it current.
+        """
+        if self._last is None:
+            self._last = self._read_committed()
+        return self._last
+
+    def _read_committed(self) -> tuple[int, int]:
         try:
             latest = self.spark.read.schema(CURSOR_SCHEMA).json(self.state_path).orderBy(
                 F.col("batch_id").desc()).first()
@@ -78,6 +98,7 @@ class PolledCopy:
         """Record the cursor of a committed batch (one small file per batch, rewritten on rerun)."""
         row = self.spark.createDataFrame([(batch_id, cursor)], CURSOR_SCHEMA).coalesce(1)
         row.write.mode("overwrite").json(f"{self.state_path}/batch={batch_id}")
+        self._last = (batch_id, cursor)
 
     def _batches(self) -> DataFrame | None:
         try:
