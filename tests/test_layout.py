@@ -95,3 +95,13 @@ def test_batch_jobs_stay_in_the_jvm(spark, data_root):
                 replication.cdc_replicate, activity.daily_last_activity):
         plan = job(spark, folder(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
+
+
+def test_replica_is_read_only_within_the_polled_key_range(spark, data_root):
+    src = folder(data_root, "sf0.001")
+    source = spark.read.parquet(os.path.join(src, "log_info.parquet"))
+    replica = spark.read.parquet(os.path.join(src, "loginfo_replica.parquet"))
+    polled = copy.poll(source, replication.POLL_CURSOR)
+    lo, hi = polled.agg(F.min("id"), F.max("id")).first()
+    plan = copy.missing_rows(polled, replica)._jdf.queryExecution().executedPlan().toString()
+    assert f"GreaterThanOrEqual(id,{lo})" in plan and f"LessThanOrEqual(id,{hi})" in plan
