@@ -86,3 +86,23 @@ def test_replication_replay_of_a_committed_batch_leaves_target_unchanged(spark,
     again = jobs.run_replication(spark, *run, f"{folder}/checkpoint2", "db", "items", max_files_per_trigger=1)
     assert sorted(tuple(r) for r in again.select("id", "loginfo", "create_timestamp").collect()) == want
     assert spark.read.parquet(f"{folder}/target").where(F.col("batch_id") > 1).count() == 0
+
+
+def test_alarm_stream_resumes_without_repeating_or_losing_alarms(spark, tmp_path):
+    from rivulet.operators import alarms
+
+    folder = str(tmp_path)
+    args = (f"{folder}/input/part-*", f"{folder}/out", f"{folder}/checkpoint")
+    write_part(spark, folder, 0)
+    write_part(spark, folder, 1)
+    jobs.run_alarms(spark, *args, max_files_per_trigger=1, max_lateness="2 seconds")
+    write_part(spark, folder, 2)
+    # An end-of-input row without seq moves event time past every pending deadline.
+    marker = [(None, None, 0, None, T0 + dt.timedelta(days=1))]
+    spark.createDataFrame(marker, CLICK_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        f"{folder}/input/part-0009")
+    emitted = jobs.run_alarms(spark, *args, max_files_per_trigger=1, max_lateness="2 seconds")
+    got = sorted(((r["name"], r["alarm_time"]) for r in emitted.collect()), key=repr)
+    everything = spark.createDataFrame([r for p in PARTS for r in p], CLICK_SCHEMA)
+    want = sorted(((r["name"], r["alarm_time"]) for r in alarms.rising_value_alarms(everything).collect()), key=repr)
+    assert got == want and len(want) > 0
