@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.time import utc_day
+from rivulet.operators.filters import keep_rows
 
 
 def _instant(cutoff: dt.datetime | str) -> Column:
@@ -21,7 +22,8 @@ def match_documents(parsed: DataFrame, cutoff: dt.datetime | str, presence: str
     raw-document rule); ``presence='value'`` requires a non-null user (the typed-table rule).
     """
     has_user = F.col("has_create_by") if presence == "field" else F.col("create_by").isNotNull()
-    return parsed.where(has_user & (F.col("create_time") > _instant(cutoff)))
+    return keep_rows(parsed, has_user & (F.col("create_time") > _instant(cutoff)))
+
 
 
 def daily_last_activity(matched: DataFrame) -> DataFrame:
