@@ -47,7 +47,7 @@ def distinct_users(parsed: DataFrame) -> DataFrame:
 
 def top_recent_users(parsed: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` users with the most recent request, ranked from 1 (ties by user name)."""
-    last = parsed.where(F.col("create_by").isNotNull() & F.col("create_time").isNotNull()).groupBy(
+    last = keep_rows(parsed, F.col("create_by").isNotNull() & F.col("create_time").isNotNull()).groupBy(
         "create_by").agg(F.max("create_time").alias("last_time"))
     top = last.orderBy(F.col("last_time").desc(), F.col("create_by").asc()).limit(n)
     ordered = top.agg(F.sort_array(F.collect_list(F.struct(
@@ -59,6 +59,6 @@ def top_recent_users(parsed: DataFrame, n: int = 10) -> DataFrame:
 
 def approx_daily_active_users(parsed: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Per UTC day, a HyperLogLog++ estimate of the distinct users with requests."""
-    active = parsed.where(F.col("create_by").isNotNull() & F.col("create_time").isNotNull())
+    active = keep_rows(parsed, F.col("create_by").isNotNull() & F.col("create_time").isNotNull())
     return active.groupBy(utc_day(F.col("create_time")).alias("day")).agg(
         F.approx_count_distinct("create_by", rsd=relative_error).cast("long").alias("active_users"))
