@@ -23,11 +23,17 @@ def single_file_pattern(path: str) -> str:
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, fmt: str = "parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream with an explicit schema; new files become new micro-batches."""
+                max_files_per_trigger: int | None = None, max_bytes_per_trigger: str | None = None) -> DataFrame:
+    """A file stream with an explicit schema; new files become new micro-batches.
+
+    The two caps bound a micro-batch (by file count, or by size such as ``"10g"``), which
+    bounds the rows a state function receives for one key in one call.
+    """
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.load(path)
 
 
