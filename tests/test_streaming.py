@@ -106,3 +106,41 @@ def test_alarm_stream_resumes_without_repeating_or_losing_alarms(spark, tmp_path
     everything = spark.createDataFrame([r for p in PARTS for r in p], CLICK_SCHEMA)
     want = sorted(((r["name"], r["alarm_time"]) for r in alarms.rising_value_alarms(everything).collect()), key=repr)
     assert got == want and len(want) > 0
+
+
+def windows(df):
+    return sorted(((r["name"], r["window_start"], r["total_data"], r["last_timestamp"]) for r in df.collect()), key=repr)
+
+
+def test_late_windows_resume_like_an_uninterrupted_run(spark, tmp_path):
+    stopped, straight = str(tmp_path / "stopped"), str(tmp_path / "straight")
+    for i in range(3):
+        write_part(spark, straight, i)
+    want = aggregates.run_late_windows(spark, f"{straight}/input/part-*", f"{straight}/out",
+                                       f"{straight}/checkpoint", max_files_per_trigger=1)
+    args = (f"{stopped}/input/part-*", f"{stopped}/out", f"{stopped}/checkpoint")
+    write_part(spark, stopped, 0)
+    aggregates.run_late_windows(spark, *args, max_files_per_trigger=1)
+    write_part(spark, stopped, 1)
+    write_part(spark, stopped, 2)
+    got = aggregates.run_late_windows(spark, *args, max_files_per_trigger=1)
+    assert windows(got) == windows(want) and len(windows(want)) > 0
+
+
+LINE_SCHEMA = "line_id BIGINT, value STRING, arrival_time TIMESTAMP"
+# Odd lines on purpose: empty, blank-only, leading and repeated separators.
+LINES = [["a b", "", "  a"], ["b\tb ", "a", "   "], ["c  a", "b"]]
+
+
+def test_word_count_stream_resumes_without_counting_a_line_twice(spark, tmp_path):
+    folder = str(tmp_path)
+    start = 0
+    for i, part in enumerate(LINES):
+        rows = [(start + j, v, T0) for j, v in enumerate(part)]
+        start += len(part)
+        spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            f"{folder}/input/part-{i:04d}")
+        counts = aggregates.run_word_count(spark, f"{folder}/input/part-*", f"{folder}/out", f"{folder}/checkpoint",
+                                           max_files_per_trigger=1)
+    got = {r["word"]: r["count"] for r in counts.collect()}
+    assert got == {"a": 4, "b": 4, "": 2, "c": 1}
