@@ -35,11 +35,6 @@ def order_block(order: Column, width: int = DEFAULT_BLOCK_ROWS) -> Column:
     return F.floor(order / F.lit(width)).cast("long")
 
 
-def time_block(ts: Column, seconds: int) -> Column:
-    """Block of a timestamp order column: consecutive ranges of ``seconds``."""
-    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
-
-
 def range_blocks(df: DataFrame, order: Sequence[str | Column], blocks: int | None = None) -> DataFrame:
     """Add the block column: the index of the range of ``order`` a row falls in.
 

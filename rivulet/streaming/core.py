@@ -16,12 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def single_file_pattern(path: str) -> str:
-    """A glob that matches exactly ``path``, so a file source can stream a one-file table."""
-    head, last = path[:-1], path[-1]
-    return f"{head}[{last}]"
-
-
 def read_stream(spark: SparkSession, path: str, schema: str, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None, max_bytes_per_trigger: str | None = None) -> DataFrame:
     """A file stream with an explicit schema; new files become new micro-batches.
