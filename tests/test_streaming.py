@@ -86,6 +86,12 @@ def test_replication_replay_of_a_committed_batch_leaves_target_unchanged(spark,
     again = jobs.run_replication(spark, *run, f"{folder}/checkpoint2", "db", "items", max_files_per_trigger=1)
     assert sorted(tuple(r) for r in again.select("id", "loginfo", "create_timestamp").collect()) == want
     assert spark.read.parquet(f"{folder}/target").where(F.col("batch_id") > 1).count() == 0
+    # Each batch wrote only the buckets of its own keys: batch 0 the bucket of key 1; batch 1
+    # touched only key 2's bucket, which its delete left empty.
+    written = spark.read.parquet(f"{folder}/target").groupBy("batch_id").agg(
+        F.collect_set("bucket").alias("buckets")).collect()
+    key_bucket = spark.range(1).select(jobs.replica_bucket(F.lit(1).cast("long")).alias("b")).first()["b"]
+    assert {r["batch_id"]: sorted(r["buckets"]) for r in written} == {0: [key_bucket]}
 
 
 def test_alarm_stream_resumes_without_repeating_or_losing_alarms(spark, tmp_path):
