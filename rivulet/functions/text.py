@@ -3,7 +3,8 @@
 The splitting functions follow the classic "split on a delimiter pattern, keep leading and
 inner empty items, drop trailing empty items" rule: an empty string gives one empty item, and
 a non-empty string made only of delimiters gives none. Spark's own ``split`` keeps trailing
-empty items, so the trailing delimiters are stripped first.
+empty items, so the trailing delimiters are stripped first, as characters: a pattern for them
+would be tried from every place of a long run.
 """
 
 from __future__ import annotations
@@ -14,11 +15,15 @@ from pyspark.sql import functions as F
 # Java-regex whitespace class: space, tab, newline, vertical tab, form feed, carriage return.
 # No-break spaces and other Unicode spaces are not separators.
 WHITESPACE_RUN = r"\s+"
+WHITESPACE = " \t\n\x0b\f\r"
 
 
-def split_dropping_trailing(col: Column, delimiter: str) -> Column:
-    """Split ``col`` at matches of ``delimiter``; leading and inner empties kept, trailing dropped."""
-    stripped = F.regexp_replace(col, f"(?:{delimiter})+\\z", "")
+def split_dropping_trailing(col: Column, delimiter: str, characters: str) -> Column:
+    """Split ``col`` at matches of ``delimiter``; leading and inner empties kept, trailing dropped.
+
+    ``characters`` are those that delimiters consist of.
+    """
+    stripped = F.rtrim(col, F.lit(characters))
     empty = F.array().cast("array<string>")
     return (
         F.when(col.isNull(), F.lit(None).cast("array<string>"))
@@ -30,12 +35,12 @@ def split_dropping_trailing(col: Column, delimiter: str) -> Column:
 
 def whitespace_tokens(col: Column) -> Column:
     """Words of a line: split at runs of ASCII whitespace (see module doc for the edge rules)."""
-    return split_dropping_trailing(col, WHITESPACE_RUN)
+    return split_dropping_trailing(col, WHITESPACE_RUN, WHITESPACE)
 
 
 def comma_items(col: Column) -> Column:
     """Items of a comma-separated line (each comma separates; trailing empty items dropped)."""
-    return split_dropping_trailing(col, ",")
+    return split_dropping_trailing(col, ",", ",")
 
 
 def render(col: Column) -> Column:

@@ -46,12 +46,6 @@ def missing_rows(polled: DataFrame, target: DataFrame, key: str = "id") -> DataF
     return polled.join(target.select(key), key, "left_anti").dropDuplicates([key])
 
 
-def next_cursor_value(polled: DataFrame, cursor: int, ts: str = "create_timestamp") -> int:
-    """The greatest polled commit time, or the old cursor when the poll found nothing."""
-    value = polled.agg(F.max(ts)).first()[0]
-    return cursor if value is None else max(int(value), cursor)
-
-
 @dataclass
 class PolledCopy:
     """A replica kept current by repeated polls of a source table.
@@ -88,7 +82,9 @@ class PolledCopy:
         try:
             latest = self.spark.read.schema(CURSOR_SCHEMA).json(self.state_path).orderBy(
                 F.col("batch_id").desc()).first()
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             latest = None
         if latest is None:
             return -1, self.initial_cursor
@@ -126,16 +122,24 @@ class PolledCopy:
         return out
 
     def poll_once(self, source: DataFrame) -> int:
-        """Append the new rows of one poll, then commit the cursor. Returns the new cursor."""
+        """Append the new rows of one poll, then commit the cursor. Returns the new cursor.
+
+        The newest commit time is read first and bounds everything after it. Rows that arrive
+        during the poll are later than that and wait for the next one; the rest of a second that
+        was still being written is found by a ``lookback``. A poll without news writes nothing.
+        """
         last, cursor = self._committed()
         batch_id = last + 1
-        polled = poll(source, cursor, self.lookback, self.ts).select(*self.columns)
+        upper = source.where(F.col(self.ts) > F.lit(cursor)).agg(F.max(self.ts)).first()[0]
+        if upper is None and not self.lookback:
+            return cursor
+        upper = cursor if upper is None else int(upper)
+        polled = poll(source, cursor, self.lookback, self.ts).where(F.col(self.ts) <= F.lit(upper)).select(*self.columns)
         new = missing_rows(polled, self.target(up_to_batch=last), self.key)
         new.write.mode("overwrite").parquet(f"{self.target_path}/batch_id={batch_id}")
         # Only ids the target lacked were written; the cursor moves after the write commits.
-        next_cursor = next_cursor_value(polled, cursor, self.ts)
-        self._save(batch_id, next_cursor)
-        return next_cursor
+        self._save(batch_id, upper)
+        return upper
 
     def run(self, source: Callable[[], DataFrame], interval_seconds: float = 10.0,
             should_stop: Callable[[], bool] = lambda: False) -> None:
@@ -153,12 +157,14 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],
 
 
 def read_jdbc_polled(spark: SparkSession, url: str, table: str, properties: dict[str, str], cursor: int,
-                     ts: str = "create_timestamp", partition_column: str = "id", lower: int = 0,
-                     upper: int = 1 << 31, partitions: int = 16) -> DataFrame:
+                     ts: str = "create_timestamp", key: str = "id", partitions: int = 16) -> DataFrame:
     """Read a database table past the cursor, split into ``partitions`` ranges of the key.
 
+    The ranges span the keys of the rows past the cursor, which the database looks up first.
     The cursor condition is a filter on the DataFrame, which Spark pushes into the query.
     """
-    df = spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+    span = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table} WHERE {ts} > {int(cursor)}) AS span"
+    low, high = spark.read.jdbc(url, span, properties=properties).first()
+    df = spark.read.jdbc(url, table, column=key, lowerBound=low or 0, upperBound=(high or 0) + 1,
                          numPartitions=partitions, properties=properties)
     return poll(df, cursor, 0, ts)

@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.operators.filters import keep_rows
+
 # Operation codes of the change format and their names.
 OPERATIONS = {"r": "read", "c": "insert", "u": "update", "d": "delete"}
 KNOWN_TYPES = tuple(OPERATIONS.values())
 
-MAP_ENVELOPE = "before MAP<STRING, STRING>, after MAP<STRING, STRING>, op STRING, ts_ms BIGINT"
+MAP_ENVELOPE = "before MAP<STRING, STRING>, after MAP<STRING, STRING>, op STRING, ts_ms STRING"
+# A field name and its number. Inside a JSON string no quote follows a comma or brace unescaped.
+NUMBER_FIELD = r'([{,]\s*"[^"\\]*+"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
 LOG_IMAGE = "id BIGINT, loginfo STRING, create_timestamp BIGINT"
 
 
@@ -22,13 +26,17 @@ def image_envelope(image_ddl: str) -> str:
     return f"before STRUCT<{image_ddl}>, after STRUCT<{image_ddl}>, op STRING, ts_ms BIGINT"
 
 
-def operation_type(op: Column) -> Column:
-    """Lower-cased operation, with the four known codes spelled out."""
-    lowered = F.lower(op)
+def known_operation(op: Column) -> Column:
+    """The name of one of the four operation codes; null for any other text."""
     named = F.lit(None).cast("string")
     for code, name in reversed(OPERATIONS.items()):
-        named = F.when(lowered == code, F.lit(name)).otherwise(named)
-    return F.coalesce(named, lowered)
+        named = F.when(F.lower(op) == code, F.lit(name)).otherwise(named)
+    return named
+
+
+def operation_type(op: Column) -> Column:
+    """Lower-cased operation, with the four known codes spelled out."""
+    return F.coalesce(known_operation(op), F.lower(op))
 
 
 def distinct_messages(raw: DataFrame) -> DataFrame:
@@ -43,44 +51,52 @@ def with_topic_parts(raw: DataFrame) -> DataFrame:
 
 
 def is_json_object(value: Column) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.json_object_keys(value).isNotNull()
+    """True when the whole text is one JSON object."""
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(value).isNotNull() & alone & F.rtrim(value, F.lit(" \t\n\r")).endswith("}"), F.lit(False))
 
 
 def normalize_envelopes(raw: DataFrame) -> DataFrame:
-    """All captured tables in one envelope: images as field-name to JSON-text maps."""
-    msgs = with_topic_parts(distinct_messages(raw)).where(is_json_object(F.col("value")))
-    env = F.from_json(F.col("value"), MAP_ENVELOPE)
-    return msgs.select(
-        "seq", "database", "table_name", operation_type(env["op"]).alias("type"), env["ts_ms"].alias("ts_ms"),
-        env["before"].alias("before"), env["after"].alias("after"),
+    """All captured tables in one envelope: images as field-name to JSON-text maps.
+
+    Numbers are put in quotes before parsing, so they keep the digits they were written with.
+    """
+    msgs = with_topic_parts(distinct_messages(raw))
+    env = F.from_json(F.regexp_replace("value", NUMBER_FIELD, '$1"$2"'), MAP_ENVELOPE)
+    parsed = msgs.select("seq", "database", "table_name", is_json_object(F.col("value")).alias("is_object"), env.alias("env"))
+    return keep_rows(parsed, F.col("is_object")).select(
+        "seq", "database", "table_name", operation_type(F.col("env.op")).alias("type"),
+        F.col("env.ts_ms").try_cast("bigint").alias("ts_ms"), "env.before", "env.after",
     )
 
 
 def captured(raw: DataFrame, database: str, table: str, server: str | None = None) -> DataFrame:
-    """Distinct messages of one captured table, with topic parts, before any parsing."""
-    msgs = with_topic_parts(distinct_messages(raw))
+    """Distinct messages of one captured table, with topic parts, before any parsing.
+
+    Copies of a message share its topic, so other tables' messages are left out before copies
+    are looked for.
+    """
+    msgs = with_topic_parts(raw)
     cond = (F.col("database") == database) & (F.col("table_name") == table)
     if server is not None:
         cond = cond & (F.col("server") == server)
-    return msgs.where(cond)
+    return distinct_messages(msgs.where(cond))
 
 
 def classify(msgs: DataFrame, image_ddl: str = LOG_IMAGE) -> DataFrame:
-    """Parse captured messages: ``valid`` JSON object flag, ``type`` and typed images."""
-    env = F.from_json(F.col("value"), image_envelope(image_ddl))
-    return msgs.select(
-        "seq", "value", is_json_object(F.col("value")).alias("is_object"),
-        operation_type(env["op"]).alias("type"), env["ts_ms"].alias("ts_ms"),
-        env["before"].alias("before"), env["after"].alias("after"),
-    )
+    """Parse captured messages: ``is_object`` (one whole JSON object), ``type`` (null unless one of
+    the known operations) and typed images."""
+    parsed = msgs.select("seq", "value", is_json_object(F.col("value")).alias("is_object"),
+                         F.from_json(F.col("value"), image_envelope(image_ddl)).alias("env"))
+    return parsed.select("seq", "value", "is_object", known_operation(F.col("env.op")).alias("type"),
+                         "env.ts_ms", "env.before", "env.after")
 
 
 def decode_changes(raw: DataFrame, database: str, table: str, server: str | None = None,
                    image_ddl: str = LOG_IMAGE) -> DataFrame:
     """Changes of one captured table with a known operation, images typed by ``image_ddl``."""
     parsed = classify(captured(raw, database, table, server), image_ddl)
-    return parsed.where(F.col("is_object") & F.col("type").isin(*KNOWN_TYPES)).select(
+    return keep_rows(parsed, F.col("is_object") & F.col("type").isNotNull()).select(
         "seq", "type", "ts_ms", "before", "after")
 
 

@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
+import pytest
 
 from rivulet.operators import clicks
 from rivulet.streaming import aggregates, jobs
@@ -69,29 +69,63 @@ def change(seq, op, before, after):
     return (TOPIC, json.dumps(body), seq)
 
 
-def test_replication_replay_of_a_committed_batch_leaves_target_unchanged(spark, tmp_path):
-    folder = str(tmp_path)
-    row = {"id": 1, "loginfo": "x", "create_timestamp": 10}
-    log = [change(1, "r", None, row), change(2, "u", row, dict(row, loginfo="y")),
-           change(3, "c", None, {"id": 2, "loginfo": "z", "create_timestamp": 11}),
-           change(4, "d", {"id": 2, "loginfo": "z", "create_timestamp": 11}, None)]
-    for i, part in enumerate((log[:2], log[2:])):
-        spark.createDataFrame(part, CHANGE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            f"{folder}/input/part-{i:04d}")
-    run = [f"{folder}/input/part-*", f"{folder}/target", f"{folder}/rejects"]
-    first = jobs.run_replication(spark, *run, f"{folder}/checkpoint", "db", "items", max_files_per_trigger=1)
-    want = sorted(tuple(r) for r in first.select("id", "loginfo", "create_timestamp").collect())
-    assert want == [(1, "y", 10)]
-    # A fresh checkpoint replays batch ids 0 and 1; their commits exist, so nothing is reapplied.
-    again = jobs.run_replication(spark, *run, f"{folder}/checkpoint2", "db", "items", max_files_per_trigger=1)
-    assert sorted(tuple(r) for r in again.select("id", "loginfo", "create_timestamp").collect()) == want
-    assert spark.read.parquet(f"{folder}/target").where(F.col("batch_id") > 1).count() == 0
-    # Each batch wrote only the buckets of its own keys: batch 0 the bucket of key 1; batch 1
-    # touched only key 2's bucket, which its delete left empty.
-    written = spark.read.parquet(f"{folder}/target").groupBy("batch_id").agg(
-        F.collect_set("bucket").alias("buckets")).collect()
-    key_bucket = spark.range(1).select(jobs.replica_bucket(F.lit(1).cast("long")).alias("b")).first()["b"]
-    assert {r["batch_id"]: sorted(r["buckets"]) for r in written} == {0: [key_bucket]}
+def image(key, info="x"):
+    return {"id": key, "loginfo": info, "create_timestamp": 10}
+
+
+class Replica:
+    """Feeds made-up change messages to a replication job, one file at a time."""
+
+    def __init__(self, spark, folder):
+        self.spark, self.folder, self.files = spark, str(folder), 0
+
+    def run(self, *parts, checkpoint="checkpoint", **options):
+        for part in parts:
+            self.spark.createDataFrame(part, CHANGE_SCHEMA).coalesce(1).write.parquet(f"{self.folder}/input/part-{self.files:04d}")
+            self.files += 1
+        rows = jobs.run_replication(self.spark, f"{self.folder}/input/part-*", f"{self.folder}/target", f"{self.folder}/rejects",
+                                    f"{self.folder}/{checkpoint}", "db", "items", max_files_per_trigger=1, **options)
+        return {r["id"]: r["loginfo"] for r in rows.collect()}
+
+
+def test_replication_applies_messages_that_arrive_out_of_order(spark, tmp_path):
+    replica = Replica(spark, tmp_path)
+    first = [change(1, "r", None, image(1)), change(5, "u", image(3), image(3, "late")), change(7, "d", image(4), None)]
+    second = [change(3, "c", None, image(3)), change(6, "u", image(1), image(1, "new")), change(4, "u", image(1), image(1, "old")),
+              change(2, "c", None, image(4))]
+    assert replica.run(first, second) == {1: "new", 3: "late"}
+    assert spark.read.parquet(f"{tmp_path}/rejects").count() == 0
+
+
+def test_replication_reads_new_messages_through_a_new_checkpoint(spark, tmp_path):
+    replica = Replica(spark, tmp_path)
+    replica.run([change(1, "r", None, image(1)), change(2, "c", None, image(2))], [change(3, "d", image(2), None)])
+    # The new checkpoint delivers everything again, and one message more.
+    assert replica.run([change(4, "c", None, image(9))], checkpoint="another") == {1: "x", 9: "x"}
+    assert spark.read.parquet(f"{tmp_path}/rejects").count() == 0
+
+
+def test_replication_keeps_its_bucket_count(spark, tmp_path):
+    replica = Replica(spark, tmp_path)
+    replica.run([change(i, "r", None, image(i)) for i in range(20)], buckets=4)
+    assert replica.run([change(30, "u", image(5), image(5, "new"))], buckets=8) == {i: "new" if i == 5 else "x" for i in range(20)}
+
+
+def test_replication_starts_from_rows_and_a_position(spark, tmp_path):
+    base = spark.createDataFrame([(1, "kept", 5), (2, "gone", 5)], jobs.REPLICA_SCHEMA)
+    log = [change(1, "r", None, image(7)), change(2, "c", None, image(8)), change(3, "d", image(2), None), change(4, "c", None, image(1))]
+    found = Replica(spark, tmp_path).run(log, base=base, start={"mode": "offset", "offset": 3})
+    assert found == {1: "kept"}
+    assert [r["reason"] for r in spark.read.parquet(f"{tmp_path}/rejects").collect()] == ["duplicate_insert"]
+
+
+def test_replication_stops_at_an_unreadable_commit(spark, tmp_path):
+    replica = Replica(spark, tmp_path)
+    replica.run([change(1, "r", None, image(1))])
+    next(tmp_path.joinpath("target", "commits", "0").glob("part-*.json")).write_text("{broken")
+    next(tmp_path.joinpath("target", "commits", "0").glob(".part-*.crc")).write_bytes(b"")
+    with pytest.raises(Exception):
+        replica.run([change(2, "c", None, image(2))])
 
 
 def test_alarm_stream_resumes_without_repeating_or_losing_alarms(spark, tmp_path):
