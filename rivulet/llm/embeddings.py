@@ -25,7 +25,8 @@ from rivulet.session import ship_package
 COSINE = 0.93
 BANDS = 10  # pairs of rotations; two vectors at the threshold miss each other in all with probability about 0.01
 SPREADS = 4.0  # standard deviations that an estimate may be off
-BLOCK = 1024  # vectors of a bucket compared in one task with as many others
+BLOCK = 1024  # vectors of a large bucket compared at once with as many others
+TOGETHER = 512  # vectors of small buckets handled at once
 
 
 @lru_cache(maxsize=8)
@@ -68,14 +69,15 @@ def codes(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return signs, np.einsum("ij,ij->i", signs, turned), turned
 
 
-def close_pairs(one: np.ndarray, other: np.ndarray, least: float = COSINE) -> tuple[np.ndarray, np.ndarray]:
-    """Places in ``one`` and ``other`` (unit vectors) of all pairs with a cosine of ``least`` or more."""
+def close_pairs(one: np.ndarray, other: np.ndarray, met: np.ndarray | bool = True,
+                least: float = COSINE) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``one`` and ``other`` (unit vectors) of the pairs in ``met`` with a cosine of ``least`` or more."""
     signs, factor, _ = codes(one)
     _, _, turned = codes(other)
     estimate = (signs @ turned.T) / factor[:, None]
     # The error comes from the part of the other vector that is at right angles to this one.
     spread = np.sqrt(np.maximum(1 - factor**2, 0) / max(one.shape[1] - 1, 1)) / factor * np.sqrt(1 - least**2)
-    i, j = np.nonzero(estimate >= least - SPREADS * spread[:, None] - 1e-9)
+    i, j = np.nonzero((estimate >= least - SPREADS * spread[:, None] - 1e-9) & met)
     exact = np.concatenate([np.einsum("ij,ij->i", one[i[at:at + BLOCK * 64]], other[j[at:at + BLOCK * 64]])
                             for at in range(0, len(i), BLOCK * 64)] or [np.empty(0)])
     return i[exact >= least], j[exact >= least]
@@ -99,19 +101,18 @@ def _prepared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _linked(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links within a block of a bucket, or between two blocks of it.
+    """Links within small buckets, within a block of a large one, or between two blocks of it.
 
     A pair that also meets in an earlier band is left to that band. Gives each vector's links and
-    the smallest vector that links within this block lead to.
+    the smallest vector that links within these rows lead to.
     """
-    band = int(rows["band"].iloc[0])
     units, bands = np.stack(rows["unit"].to_list()), np.stack(rows["bands"].to_list())
-    node, copies, own = rows["node"].to_numpy(), rows["copies"].to_numpy(), rows["own"].to_numpy()
+    node, copies, own, bucket = (rows[c].to_numpy() for c in ("node", "copies", "own", "bucket"))
     low, high = int(rows["low"].iloc[0]), int(rows["high"].iloc[0])
     one, other = np.flatnonzero(own == low), np.flatnonzero(own == high)
-    i, j = close_pairs(units[one], units[other])
+    i, j = close_pairs(units[one], units[other], bucket[one][:, None] == bucket[other])
     i, j = one[i], other[j]
-    new = ~(bands[i, :band] == bands[j, :band]).any(axis=1)
+    new = (bands[i] == bands[j]).argmax(axis=1) == rows["band"].to_numpy()[i]
     if low == high:
         new &= i < j
     i, j = i[new], j[new]
@@ -151,13 +152,15 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
 
     placed = groups.select("node", "copies", "unit", "bands", "label", F.posexplode("bands").alias("band", "corner"))
     placed = placed.withColumn("bucket", F.xxhash64("label", F.size("unit"), "band", "corner"))
-    buckets = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = store(placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
     blocks = F.ceil(F.col("n") / BLOCK)
-    met = placed.join(dealt(buckets).hint("merge"), "bucket").select(
-        "bucket", "band", "node", "copies", "unit", "bands", F.pmod(F.xxhash64("node"), blocks).alias("own"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"))
+    calls = 1 + (buckets.where(blocks == 1).agg(F.sum("n")).first()[0] or 0) // TOGETHER
+    met = placed.join(buckets.hint("merge"), "bucket").select(
+        "bucket", "band", "node", "copies", "unit", "bands", F.size("unit").alias("size"),
+        F.when(blocks == 1, F.pmod("bucket", F.lit(calls))).otherwise(F.col("bucket")).alias("call"),
+        F.pmod(F.xxhash64("node"), blocks).alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"))
     met = met.withColumn("low", F.least("own", "partner")).withColumn("high", F.greatest("own", "partner"))
-    linked = store(met.groupBy("bucket", "low", "high").applyInPandas(_linked, "node bigint, links bigint, reached bigint"), "links")
+    linked = store(met.groupBy("call", "size", "low", "high").applyInPandas(_linked, "node bigint, links bigint, reached bigint"), "links")
 
     counts = linked.groupBy("node").agg(F.sum("links").alias("links"))
     joined = components(linked.select(F.col("node").alias("a"), F.col("reached").alias("b")))

@@ -60,7 +60,7 @@ def test_recall_at_the_threshold():
     near = 0.93 * one + np.sqrt(1 - 0.93**2) * other
     met = (embeddings.band_keys(one) == embeddings.band_keys(near)).any(axis=1)
     assert met.mean() >= 0.95
-    kept = sum(len(embeddings.close_pairs(a[None], b[None], 0.9299)[0]) for a, b in zip(one[:500], near[:500]))
+    kept = sum(len(embeddings.close_pairs(a[None], b[None], least=0.9299)[0]) for a, b in zip(one[:500], near[:500]))
     assert kept >= 495
 
 
