@@ -22,8 +22,7 @@ def test_differencing_beats_greedy_dealing():
 
 
 def test_shards_are_even_and_whole(spark, data_root, monkeypatch):
-    monkeypatch.setattr(sharding, "BLOCK", 100)  # several blocks
-    monkeypatch.setattr(sharding, "LARGE", 10)
+    monkeypatch.setattr(sharding, "BLOCK", 20)  # several blocks of small texts
     monkeypatch.setattr(sharding, "RUN", 10)
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     texts = {r.doc_id: (r.text or "").encode() for r in docs.select("doc_id", "text").collect()}
