@@ -7,7 +7,7 @@ defines "arrival order". Sums are taken as BIGINT so values near the INT maximum
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.scan import order_block, running_aggregates
@@ -101,6 +101,42 @@ def weighted_running_fold(clicks: DataFrame, key: str = "name", weight: int = 10
     return joined.select("seq", key, fold.alias("running_fold"))
 
 
+def sessions(clicks: DataFrame, gap_seconds: int = 1800, key: str = "name") -> DataFrame:
+    """Visits of each name: clicks by event time, cut where more than ``gap_seconds`` pass without one.
+
+    Clicks in one stretch of the clock as long as the gap always belong together, so they are
+    combined before any row is shuffled. What is left per name is bounded by the time covered and
+    not by the name's clicks.
+    """
+    gap = gap_seconds * 1_000_000
+    stretch = F.floor(F.unix_micros("event_time") / F.lit(gap))
+    parts = clicks.groupBy(key, stretch.alias("_stretch")).agg(
+        F.min("event_time").alias("_start"), F.max("event_time").alias("_end"),
+        F.count(F.lit(1)).alias("_clicks"), F.sum(F.col("data").cast("long")).alias("_data"))
+    in_time = Window.partitionBy(key).orderBy("_stretch")
+    idle = F.unix_micros("_start") - F.unix_micros(F.lag("_end").over(in_time))
+    numbered = parts.withColumn("_opens", (F.coalesce(idle, F.lit(0)) > gap).cast("int")).withColumn(
+        "_session", F.sum("_opens").over(in_time))
+    return numbered.groupBy(key, "_session").agg(
+        F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
+        F.sum("_clicks").alias("clicks"), F.sum("_data").alias("total_data")).drop("_session")
+
+
+def delay_profile(clicks: DataFrame, block_rows: int = SEQ_BLOCK) -> DataFrame:
+    """How many clicks arrive how many seconds (rounded up) behind the latest event time before
+    them, and the share of clicks that waiting so long would cover."""
+    scanned = running_aggregates(
+        clicks.select("seq", "event_time"), [], ["seq"], order_block(F.col("seq"), block_rows),
+        {"_latest": ("max", F.col("event_time"))}, frame_end=-1)
+    behind = F.coalesce(F.unix_micros("_latest") - F.unix_micros("event_time"), F.lit(0))
+    delay = F.ceil(F.greatest(behind, F.lit(0)) / 1_000_000).cast("long")
+    profile = scanned.groupBy(delay.alias("delay_s")).agg(F.count(F.lit(1)).alias("clicks"))
+    summed = running_aggregates(profile, [], ["delay_s"], order_block(F.col("delay_s"), block_rows),
+                                {"_covered": ("sum", F.col("clicks"))})
+    total = clicks.select(F.count(F.lit(1))).scalar()
+    return summed.select("delay_s", "clicks", (F.col("_covered") / total).alias("covered"))
+
+
 def threshold_split(clicks: DataFrame, threshold: int = 2) -> DataFrame:
     """Tag each click 'main' when ``data <= threshold`` and 'side' otherwise."""
     branch = F.when(F.col("data") <= threshold, F.lit("main")).otherwise(F.lit("side"))

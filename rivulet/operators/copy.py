@@ -10,7 +10,7 @@ the same batch instead of duplicating rows.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -46,6 +46,21 @@ def missing_rows(polled: DataFrame, target: DataFrame, key: str = "id") -> DataF
     return polled.join(target.select(key), key, "left_anti").dropDuplicates([key])
 
 
+def audit(source: DataFrame, replica: DataFrame, key: str = "id",
+          fields: Sequence[str] = ("loginfo", "create_timestamp")) -> DataFrame:
+    """Rows in which a replica differs from its source, with the values of both sides.
+
+    ``status`` is ``missing`` (only the source has the key), ``extra`` (only the replica has it) or
+    ``different``. Values compare exactly, and null equals null.
+    """
+    ours = source.select(key, F.struct(*fields).alias("_source"))
+    theirs = replica.select(key, F.struct(*fields).alias("_replica"))
+    status = (F.when(F.col("_replica").isNull(), "missing").when(F.col("_source").isNull(), "extra")
+              .when(~F.col("_source").eqNullSafe(F.col("_replica")), "different"))
+    both = ours.join(theirs, key, "full").withColumn("status", status).where(F.col("status").isNotNull())
+    return both.select(key, "status", *[F.col(f"_{side}")[f].alias(f"{side}_{f}") for side in ("source", "replica") for f in fields])
+
+
 @dataclass
 class PolledCopy:
     """A replica kept current by repeated polls of a source table.

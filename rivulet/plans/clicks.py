@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rivulet.operators import alarms, clicks, windows
+from rivulet.operators import alarms, clicks, folds, windows
 from rivulet.session import ensure_utc
 from rivulet.sources.tables import read_table
 
@@ -82,3 +83,28 @@ def tumbling_window_click_sum(spark: SparkSession, folder: str) -> DataFrame:
 def custom_keyed_fold(spark: SparkSession, folder: str) -> DataFrame:
     """Running fold ``a + 10 * b`` of each name's values in arrival order, per click."""
     return clicks.weighted_running_fold(_clicks(spark, folder))
+
+
+def click_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each name's visits: clicks with at most half an hour between one and the next."""
+    return clicks.sessions(_clicks(spark, folder))
+
+
+def click_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How far clicks arrive out of order, as a basis for the disorder that windows tolerate."""
+    return clicks.delay_profile(_clicks(spark, folder))
+
+
+# An accumulator that keeps the latest value and reports twice that value.
+DOUBLED_LATEST = folds.Aggregate(create=lambda: 0, add=lambda _, value: value, result=lambda latest: 2 * latest,
+                                 merge=lambda _, later: later)
+
+
+def caller_reduce_aggregate(spark: SparkSession, folder: str, reduce=lambda a, b: a + 10 * b,
+                            aggregate: folds.Aggregate = DOUBLED_LATEST) -> DataFrame:
+    """Per name, a caller's reduce and a caller's aggregate over its values in arrival order."""
+    values = _clicks(spark, folder).select("name", "seq", F.col("data").cast("long").alias("data"))
+    reduced = folds.reduce_values(values, "name", "data", "seq", reduce)
+    aggregated = folds.aggregate_values(values, "name", "data", "seq", aggregate)
+    same = reduced["name"].eqNullSafe(aggregated["name"])
+    return reduced.join(aggregated, same).select(reduced["name"], "reduced", "aggregated")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators import cdc, copy
+from rivulet.operators import cdc, copy, database
 from rivulet.session import run_folder
 from rivulet.sources import changes as chg
 from rivulet.sources.tables import read_table
@@ -88,6 +88,29 @@ def cdc_reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return cdc.rejects(chg.classify(chg.captured(_raw(spark, folder), DATABASE, TABLE, SERVER)))
 
 
+def cdc_row_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state that each row of the captured table had, and when it held."""
+    return cdc.row_history(decoded(spark, folder))
+
+
+def cdc_replicate_database(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of every captured table of the database after all changes."""
+    classified = chg.classify_tables(_raw(spark, folder), DATABASE, SERVER)
+    return database.replay_tables(classified.where(F.col("is_object") & F.col("type").isNotNull()))
+
+
+def write_database_replicas(spark: SparkSession, folder: str, out: str, rejects: str) -> None:
+    """Write each table's replica to a folder of its own, and what can't be applied to ``rejects``."""
+    database.write_tables(cdc_replicate_database(spark, folder), out)
+    classified = chg.classify_tables(_raw(spark, folder), DATABASE, SERVER)
+    database.rejected_changes(classified).write.mode("overwrite").parquet(rejects)
+
+
+def replica_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the log table that its replica lacks, holds differently or has in excess."""
+    return copy.audit(read_table(spark, folder, "log_info"), read_table(spark, folder, "loginfo_replica"))
+
+
 def log_poll_once(spark: SparkSession, folder: str) -> DataFrame:
     """One poll of the log table past ``POLL_CURSOR`` with the next cursor."""
     return copy.poll_with_next_cursor(read_table(spark, folder, "log_info"), POLL_CURSOR)

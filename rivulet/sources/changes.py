@@ -92,6 +92,26 @@ def classify(msgs: DataFrame, image_ddl: str = LOG_IMAGE) -> DataFrame:
                          "env.ts_ms", "env.before", "env.after")
 
 
+def classify_tables(raw: DataFrame, database: str, server: str, key: str = "id") -> DataFrame:
+    """Messages of all tables of a database, parsed like ``classify`` does but without a declared
+    schema: an image is ``row`` (table name and integer key) and ``fields`` (name to text, numbers
+    as written). An image without a usable key is null."""
+    parts = with_topic_parts(raw)
+    msgs = distinct_messages(parts.where((F.col("server") == server) & (F.col("database") == database)))
+    parsed = msgs.select(
+        "seq", "value", "table_name", is_json_object(F.col("value")).alias("is_object"),
+        F.from_json("value", image_envelope(f"{key} BIGINT")).alias("keys"),
+        F.from_json(F.regexp_replace("value", NUMBER_FIELD, '$1"$2"'), MAP_ENVELOPE).alias("texts"))
+
+    def image(side: str) -> Column:
+        found = F.col(f"keys.{side}.{key}")
+        return F.when(found.isNotNull(), F.struct(
+            F.struct("table_name", found.alias(key)).alias("row"), F.col(f"texts.{side}").alias("fields"))).alias(side)
+
+    return parsed.select("seq", "value", "is_object", known_operation(F.col("keys.op")).alias("type"),
+                         F.col("keys.ts_ms").alias("ts_ms"), image("before"), image("after"))
+
+
 def decode_changes(raw: DataFrame, database: str, table: str, server: str | None = None,
                    image_ddl: str = LOG_IMAGE) -> DataFrame:
     """Changes of one captured table with a known operation, images typed by ``image_ddl``."""
@@ -105,9 +125,10 @@ def route(changes: DataFrame) -> dict[str, DataFrame]:
     return {t: changes.where(F.col("type") == t) for t in KNOWN_TYPES}
 
 
-# Where capture starts: the whole snapshot and log, only changes from a log position or change
-# time on, or only changes after the newest position present when capture first starts.
-START_MODES = ("initial", "offset", "timestamp", "latest")
+# Where capture starts: the whole snapshot and log, the whole log without the snapshot, only changes
+# from a log position or change time on, or only changes after the newest position present when
+# capture first starts.
+START_MODES = ("initial", "earliest", "offset", "timestamp", "latest")
 
 
 def from_start_position(changes: DataFrame, mode: str = "initial", offset: int | None = None,
@@ -115,7 +136,7 @@ def from_start_position(changes: DataFrame, mode: str = "initial", offset: int |
     """Decoded changes (``seq, type, ts_ms, ...``) from a start position on.
 
     ``initial`` keeps the snapshot reads and every change. The other modes skip the snapshot:
-    ``offset`` keeps changes with ``seq >= offset``, ``timestamp`` those with
+    ``earliest`` keeps all others, ``offset`` keeps changes with ``seq >= offset``, ``timestamp`` those with
     ``ts_ms >= timestamp_ms``, and ``latest`` those after ``pinned_seq``, the newest position
     seen when capture first started (see ``latest_position``); a restarted job passes the same
     pinned value so it does not skip what arrived in between.
@@ -125,6 +146,8 @@ def from_start_position(changes: DataFrame, mode: str = "initial", offset: int |
     if mode == "initial":
         return changes
     live = changes.where(F.col("type") != "read")
+    if mode == "earliest":
+        return live
     if mode == "offset":
         return live.where(F.col("seq") >= F.lit(offset))
     if mode == "timestamp":

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import whitespace_tokens
-from rivulet.operators.windows import window_click_sums
+from rivulet.operators.windows import stamp_processing_time, window_click_sums, window_word_fold
+from rivulet.operators.words import tokens
 from rivulet.sources.tables import SCHEMAS
 from rivulet.streaming.core import batch_writer, latest_per_key, read_stream, run_until_caught_up
 
@@ -19,6 +20,8 @@ WORD_COUNT_SCHEMA = "word STRING, count BIGINT"
 CLICK_TOTALS_SCHEMA = "name STRING, total_data BIGINT, last_timestamp BIGINT"
 WINDOW_SCHEMA = "name STRING, window_start TIMESTAMP, window_end TIMESTAMP, total_data BIGINT, last_timestamp BIGINT"
 
+LIVE_FOLD_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, fold BIGINT"
+
 
 def word_count_updates(lines: DataFrame) -> DataFrame:
     """Per-word totals over a stream of lines (updated as lines arrive)."""
@@ -45,6 +48,15 @@ def late_window_updates(clicks: DataFrame, disorder: str = "1 second", lateness:
     return window_click_sums(clicks.withWatermark("event_time", delay), size, slide)
 
 
+def live_word_fold_updates(lines: DataFrame, size: str = "5 seconds", slide: str = "2 seconds") -> DataFrame:
+    """Weighted fold per word and sliding window of the wall clock at which lines are processed.
+
+    The clock never runs back, so a window's state is dropped as soon as the clock has passed it.
+    """
+    stamped = stamp_processing_time(lines).withWatermark("arrival_time", "0 seconds")
+    return window_word_fold(tokens(stamped, keep=("arrival_time",)), size, slide)
+
+
 def _seconds(text: str) -> float:
     amount, unit = text.split()
     return float(amount) * {"second": 1, "seconds": 1, "minute": 60, "minutes": 60}[unit]
@@ -75,3 +87,12 @@ def run_late_windows(spark: SparkSession, source: str, out: str, checkpoint: str
     writer = late_window_updates(clicks).writeStream.outputMode("update").foreachBatch(batch_writer(out))
     run_until_caught_up(writer, checkpoint)
     return latest_per_key(spark, out, WINDOW_SCHEMA, ["name", "window_start"])
+
+
+def run_live_word_fold(spark: SparkSession, source: str, out: str, checkpoint: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream lines through the wall-clock windows; return every window's current folds."""
+    lines = read_stream(spark, source, SCHEMAS["text_lines"], max_files_per_trigger=max_files_per_trigger)
+    writer = live_word_fold_updates(lines).writeStream.outputMode("update").foreachBatch(batch_writer(out))
+    run_until_caught_up(writer, checkpoint)
+    return latest_per_key(spark, out, LIVE_FOLD_SCHEMA, ["window_start", "word"])

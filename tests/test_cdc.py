@@ -183,5 +183,6 @@ def test_start_positions(spark):
     pinned = chg.latest_position(changes.where("seq <= 4"))
     assert seqs(chg.from_start_position(changes, "latest", pinned_seq=pinned)) == [5, 6]
     assert seqs(chg.from_start_position(changes, "latest")) == []
+    assert seqs(chg.from_start_position(changes, "earliest")) == [3, 4, 5, 6]
     with pytest.raises(ValueError):
-        chg.from_start_position(changes, "earliest")
+        chg.from_start_position(changes, "somewhere")
