@@ -27,11 +27,12 @@ from rivulet.operators.scan import (
 SEQ_BLOCK = 1 << 20
 
 
-def parse_delimited_lines(lines: DataFrame, channel: str = "channel", text: str = "value") -> DataFrame:
+def parse_delimited_lines(lines: DataFrame, channel: str = "channel", text: str = "value",
+                          keep: Sequence[str] = ()) -> DataFrame:
     """Parse 'main' lines ``id,name`` and 'dim' lines ``id,age,city`` into text fields.
 
     Fields keep their blanks; extra fields are ignored. A line with too few fields (or an
-    unknown channel) is invalid and has all fields null.
+    unknown channel) is invalid and has all fields null. ``keep`` names columns passed on as they are.
     """
     fields = comma_items(F.col(text))
     n = F.size(fields)
@@ -49,6 +50,7 @@ def parse_delimited_lines(lines: DataFrame, channel: str = "channel", text: str
         F.when(is_dim, field(1)).alias("age"),
         F.when(is_dim, field(2)).alias("city"),
         valid.alias("valid"),
+        *keep,
     )
 
 

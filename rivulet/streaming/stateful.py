@@ -1,21 +1,23 @@
 """Per-key stateful stream processing: caller process functions, rising-value alarms with
-event-time timers, and as-of enrichment from a changing dimension.
+event-time timers, and enrichment from a changing dimension.
 
-Each operator is a ``groupBy(key).applyInPandasWithState``: Spark hands a key's rows of one
-micro-batch to a pandas function together with the key's state, which is checkpointed with
-the query. Rows of a micro-batch reach the function unsorted, so each function sorts them by
-the order column first; order across micro-batches is the source's (files are read in order).
+Alarms and as-of lookups depend on the order of a key's rows, which a stream doesn't keep. Their
+rows wait in the state store until the watermark has passed them, and are then applied in order
+(``InOrder``). The other operators take a key's rows of one micro-batch sorted by the order
+column; across micro-batches they rely on the order in which the source reads its files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from rivulet.session import ship_package
 
@@ -47,64 +49,128 @@ def keyed_process(stream: DataFrame, key: str, order: str, process: ProcessFn, o
 
 def odd_carry_process(k: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[pd.DataFrame, tuple]:
     """The odd-value carry as a process function: state is the sum of remembered odd values."""
-    remembered = 0 if state is None else int(state[0])
-    outputs = []
-    for value in rows["data"].astype("int64"):
-        if value % 2 == 1 and value > 0:
-            remembered += int(value)
-            outputs.append(int(value))
-        else:
-            outputs.append(int(value) + remembered)
+    values = rows["data"].to_numpy(dtype="int64")
+    odd = (values % 2 == 1) & (values > 0)
+    remembered = (0 if state is None else int(state[0])) + np.cumsum(np.where(odd, values, 0))
     out = pd.DataFrame({"seq": rows["seq"].astype("int64").to_numpy(), "name": [k[0]] * len(rows),
-                        "output": pd.Series(outputs, dtype="int64")})
-    return out, (remembered,)
+                        "output": np.where(odd, values, values + remembered)})
+    return out, (int(remembered[-1]),)
 
 
-ALARM_STATE = "prev BIGINT, rising BOOLEAN, pending BIGINT, buffer ARRAY<STRUCT<t: BIGINT, seq: BIGINT, v: BIGINT>>"
-ALARM_OUTPUT = "name STRING, alarm_time TIMESTAMP"
+class InOrder(StatefulProcessor):
+    """Applies each key's rows in order, however they arrive, once the watermark has passed them.
 
+    Rows are tuples of ``columns`` that start with their place in time, in units of
+    ``1 / per_ms`` milliseconds. They wait in pages of ``page`` units, one state value each, so a
+    micro-batch rewrites only the pages it adds to, and no value grows with a key's rows. What is
+    remembered between rows is one small ``memory`` value per key.
+    """
 
-def _alarm_step(delay_us: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """Alarm processor: buffers rows until the watermark passes them, then applies the rule in
-    (event time, seq) order; a pending deadline fires once the watermark is past it."""
-    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            prev, rising, pending, buffer = state.get
-            buffer = [(int(b["t"]), int(b["seq"]), int(b["v"])) for b in buffer]
-        else:
-            prev, rising, pending, buffer = 0, False, None, []
-        if not state.hasTimedOut:
-            for b in batches:
-                real = b[b["seq"].notna()]
-                buffer.extend(zip(real["t"].astype("int64"), real["seq"].astype("int64"), real["v"].astype("int64")))
-        buffer.sort()
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        fired: list[int] = []
-        ready = 0
-        for t, _, v in buffer:
-            if t >= watermark_us:
+    columns: str
+    memory: str
+    output: str
+    page: int
+    per_ms: int = 1
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.waiting = handle.getMapState("waiting", "page BIGINT", f"rows ARRAY<STRUCT<{self.columns}>>")
+        self.remembered = handle.getValueState("remembered", self.memory)
+
+    def apply(self, key: Any, rows: Iterable[tuple], memory: tuple | None, watermark: int) -> tuple[list[tuple], tuple | None]:
+        """Outputs of the next ``rows`` of a key, in order, and what to remember of them."""
+        raise NotImplementedError
+
+    def wake_at(self, memory: tuple | None) -> int | None:
+        """When to look at the key again even without rows."""
+        return None
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        names = [c.split()[0].rstrip(":") for c in self.columns.split(", ")]
+        for frame in rows:
+            frame = frame[frame[names[0]].notna()]
+            for page, part in frame.groupby(frame[names[0]].astype("int64") // self.page):
+                known = self._page(int(page)) if self.waiting.containsKey((int(page),)) else []
+                added = [tuple(None if pd.isna(v) else v for v in row) for row in part[names].astype(object).itertuples(index=False)]
+                self.waiting.updateValue((int(page),), (known + added,))
+                self._wake(int(part[names[0]].min()))
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        watermark = timerValues.getCurrentWatermarkInMs() * self.per_ms
+        memory = self.remembered.get() if self.remembered.exists() else None
+        pages, following = sorted(k[0] for k in self.waiting.keys()), None
+        outputs: list[tuple] = []
+        for page in pages:
+            if page * self.page > watermark:
+                following = page * self.page
                 break
-            ready += 1
+            rows = sorted(self._page(page), key=lambda r: r[:2])
+            later = [r for r in rows if r[0] > watermark]
+            found, memory = self.apply(key, rows[:len(rows) - len(later)], memory, watermark)
+            outputs += found
+            if later:
+                self.waiting.updateValue((page,), (later,))
+                following = later[0][0]
+                break
+            self.waiting.removeKey((page,))
+        found, memory = self.apply(key, (), memory, watermark)
+        outputs += found
+        if memory is not None:
+            self.remembered.update(memory)
+        for moment in (following, self.wake_at(memory)):
+            if moment is not None:
+                self._wake(moment)
+        if outputs:
+            yield pd.DataFrame(outputs, columns=[c.split()[0] for c in self.output.split(", ")])
+
+    def _page(self, page: int) -> list[tuple]:
+        return [tuple(row) for row in self.waiting.getValue((page,))[0]]
+
+    def _wake(self, moment: int) -> None:
+        # Rounded up: a timer must lie after the watermark, as the one being handled is deleted afterwards.
+        self.handle.registerTimer(-(-moment // self.per_ms))
+
+
+def _in_order(rows: DataFrame, key: str, processor: InOrder) -> DataFrame:
+    ship_package(rows.sparkSession)
+    return rows.groupBy(key).transformWithStateInPandas(processor, processor.output, "Append", "EventTime")
+
+
+ALARM_OUTPUT = "name STRING, alarm_time TIMESTAMP"
+
+
+class RisingAlarms(InOrder):
+    """An alarm ``delay_us`` after values start rising, unless a fall comes first."""
+
+    columns = "t: BIGINT, seq: BIGINT, v: BIGINT"
+    memory = "prev BIGINT, rising BOOLEAN, pending BIGINT"
+    output = ALARM_OUTPUT
+    page = 60_000_000
+    per_ms = 1000
+
+    def __init__(self, delay_us: int):
+        self.delay_us = delay_us
+
+    def apply(self, key, rows, memory, watermark):
+        prev, rising, pending = memory or (0, False, None)
+        fired = []
+        for t, _, v in rows:
             if pending is not None and t > pending:
                 fired.append(pending)
                 pending = None
             if v < prev:
                 pending, rising = None, False
             elif v > prev and not rising:
-                pending, rising = t + delay_us, True
+                pending, rising = t + self.delay_us, True
             prev = v
-        buffer = buffer[ready:]
-        if pending is not None and pending < watermark_us:
+        if not rows and pending is not None and pending <= watermark:
             fired.append(pending)
             pending = None
-        state.update((int(prev), bool(rising), pending, [{"t": t, "seq": s, "v": v} for t, s, v in buffer]))
-        wake = [x for x in ([pending] if pending is not None else []) + ([buffer[0][0]] if buffer else [])]
-        if wake:
-            state.setTimeoutTimestamp(max(min(wake) // 1000, state.getCurrentWatermarkMs()))
-        if fired:
-            yield pd.DataFrame({"name": [k[0]] * len(fired),
-                                "alarm_time": pd.to_datetime(pd.Series(fired, dtype="int64"), unit="us")})
-    return step
+        return [(key[0], pd.Timestamp(t, unit="us")) for t in fired], (prev, rising, pending)
+
+    def wake_at(self, memory):
+        return memory[2]
 
 
 def rising_alarm_stream(clicks: DataFrame, delay_seconds: float = 1.0, max_lateness: str = "2 hours") -> DataFrame:
@@ -115,44 +181,47 @@ def rising_alarm_stream(clicks: DataFrame, delay_seconds: float = 1.0, max_laten
     without a ``seq`` only advance event time (an end-of-input marker).
     """
     prepared = clicks.withWatermark("event_time", max_lateness).select(
-        "name", "event_time", F.unix_micros("event_time").alias("t"), "seq", F.col("data").cast("long").alias("v"))
-    ship_package(clicks.sparkSession)
-    return prepared.groupBy("name").applyInPandasWithState(
-        _alarm_step(int(delay_seconds * 1_000_000)), ALARM_OUTPUT, ALARM_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
+        "name", "event_time", F.when(F.col("seq").isNotNull(), F.unix_micros("event_time")).alias("t"), "seq",
+        F.col("data").cast("long").alias("v"))
+    return _in_order(prepared, "name", RisingAlarms(int(delay_seconds * 1_000_000)))
 
 
 ENRICH_STATE = "seq BIGINT, age STRING, city STRING"
 ENRICH_OUTPUT = "seq BIGINT, id STRING, name STRING, age STRING, city STRING"
 
 
-def _enrich_step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True).sort_values("seq", kind="stable")
-    current: Any = state.get if state.exists else None
-    out = []
-    for r in rows.itertuples(index=False):
-        if r.channel == "dim":
-            if current is None or r.seq > current[0]:
-                current = (int(r.seq), r.age, r.city)
-        else:
-            out.append((int(r.seq), k[0], r.name, None if current is None else current[1],
-                        None if current is None else current[2]))
-    if current is not None:
-        state.update(current)
-    if out:
-        yield pd.DataFrame(out, columns=["seq", "id", "name", "age", "city"])
+class AsofEnrichment(InOrder):
+    """Gives each main line the latest dimension line before it."""
+
+    columns = "seq: BIGINT, channel: STRING, name: STRING, age: STRING, city: STRING"
+    memory = "age STRING, city STRING"
+    output = ENRICH_OUTPUT
+    page = 4096
+
+    def apply(self, key, rows, memory, watermark):
+        out = []
+        for seq, channel, name, age, city in rows:
+            if channel == "dim":
+                memory = (age, city)
+            else:
+                out.append((seq, key[0], name, *(memory or (None, None))))
+        return out, memory
+
+
+def with_position_clock(lines: DataFrame) -> DataFrame:
+    """Lines with their position as event time ``position`` (one millisecond each), so that the
+    watermark tells how far a stream has been read."""
+    return lines.withColumn("position", F.timestamp_millis("seq")).withWatermark("position", "0 seconds")
 
 
 def asof_enrich_stream(parsed_lines: DataFrame) -> DataFrame:
-    """As-of enrichment on a stream of parsed valid lines: each main line takes the latest
-    dimension line of its id seen before it; earlier outputs are never revised."""
-    lines = parsed_lines.select("seq", "channel", "id", "name", "age", "city")
-    ship_package(parsed_lines.sparkSession)
-    return lines.groupBy("id").applyInPandasWithState(
-        _enrich_step, ENRICH_OUTPUT, ENRICH_STATE, "append", GroupStateTimeout.NoTimeout)
+    """As-of enrichment on streams of parsed valid lines with position clocks: each main line takes
+    the latest dimension line of its id before it by ``seq``; earlier outputs are never revised.
+
+    The watermark follows the stream that is behind, so a main line waits until the dimension has
+    been read up to its position, and a dimension that is ahead changes nothing.
+    """
+    return _in_order(parsed_lines.select("seq", "channel", "id", "name", "age", "city", "position"), "id", AsofEnrichment())
 
 
 CURRENT_OUTPUT = "seq BIGINT, id STRING, name STRING, age STRING, city STRING"
