@@ -83,24 +83,6 @@ def running_stats(clicks: DataFrame, key: str = "name", block_rows: int = SEQ_BL
     )
 
 
-def weighted_running_fold(clicks: DataFrame, key: str = "name", weight: int = 10,
-                          block_rows: int = SEQ_BLOCK) -> DataFrame:
-    """Running ``reduce((a, b) -> a + weight * b)`` per key in arrival order.
-
-    The fold is not associative, but it has a closed form: first + weight * (sum - first).
-    The running sum comes from the blocked scan and ``first`` is the key's earliest value, a
-    per-key ``min_by`` that aggregates map-side.
-    """
-    data = F.col("data").cast("long")
-    scanned = running_aggregates(
-        clicks, [key], ["seq"], order_block(F.col("seq"), block_rows), {"_sum": ("sum", data)},
-    )
-    first = clicks.groupBy(key).agg(F.min_by(F.col("data").cast("long"), "seq").alias("_first"))
-    joined = scanned.join(first, scanned[key].eqNullSafe(first[key]), "left").drop(first[key])
-    fold = F.col("_first") + F.lit(weight) * (F.col("_sum") - F.col("_first"))
-    return joined.select("seq", key, fold.alias("running_fold"))
-
-
 def sessions(clicks: DataFrame, gap_seconds: int = 1800, key: str = "name") -> DataFrame:
     """Visits of each name: clicks by event time, cut where more than ``gap_seconds`` pass without one.
 

@@ -148,9 +148,12 @@ def lookup_by_example(candidates: DataFrame, probes: DataFrame, key: str = "id",
         chosen = F.when(present, F.lit(name)).otherwise(chosen)
     unkeyed = unkeyed.withColumn("_field", chosen)
     for name in fields:
-        values = unkeyed.where(F.col("_field") == name).select(F.col(name)).distinct()
+        # Candidates without a value match nothing; their keys spread them over the tasks of the join.
+        values = unkeyed.where(F.col("_field") == name).select(
+            F.struct(F.col(name).alias("value"), F.lit(None).cast(candidates.schema[key].dataType).alias("spread")).alias("_at")).distinct()
+        at = F.struct(F.col(name).alias("value"), F.when(F.col(name).isNull(), F.col(key)).alias("spread"))
         flag = f"_m_{name}"
-        out = out.join(values.withColumn(flag, F.lit(True)), name, "left")
+        out = out.withColumn("_at", at).join(values.withColumn(flag, F.lit(True)), "_at", "left").drop("_at")
         flags.append(flag)
     matched = F.lit(False)
     for flag in flags:

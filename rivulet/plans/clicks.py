@@ -80,9 +80,17 @@ def tumbling_window_click_sum(spark: SparkSession, folder: str) -> DataFrame:
     return windows.window_click_sums(_clicks(spark, folder), "5 seconds", None)
 
 
-def custom_keyed_fold(spark: SparkSession, folder: str) -> DataFrame:
-    """Running fold ``a + 10 * b`` of each name's values in arrival order, per click."""
-    return clicks.weighted_running_fold(_clicks(spark, folder))
+# reduce((a, b) -> a + 10 * b) as an aggregate that can merge: the first value, and ten times the rest.
+WEIGHTED_FOLD = folds.Aggregate(
+    create=lambda: None, add=lambda seen, value: (value, 0) if seen is None else (seen[0], seen[1] + 10 * value),
+    result=lambda seen: seen[0] + seen[1], merge=lambda a, b: (a[0], a[1] + 10 * b[0] + b[1]))
+
+
+def custom_keyed_fold(spark: SparkSession, folder: str, aggregate: folds.Aggregate = WEIGHTED_FOLD) -> DataFrame:
+    """After each click, a caller's aggregate over its name's values in arrival order (by default the
+    fold ``a + 10 * b``)."""
+    values = _clicks(spark, folder).select("name", "seq", F.col("data").cast("long").alias("data"))
+    return folds.running_aggregate(values, "name", "data", "seq", aggregate, "running_fold BIGINT")
 
 
 def click_sessions(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,18 +17,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+BATCH_BYTES = "1g"
+
+
 def read_stream(spark: SparkSession, path: str, schema: str, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None, max_bytes_per_trigger: str | None = None) -> DataFrame:
     """A file stream with an explicit schema; new files become new micro-batches.
 
     The two caps bound a micro-batch (by file count, or by size such as ``"10g"``), which
-    bounds the rows a state function receives for one key in one call.
+    bounds the rows a state function receives for one key in one call. Without either, a
+    micro-batch takes ``BATCH_BYTES``, so a first run over a backlog is cut up as well.
     """
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if max_bytes_per_trigger:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    if max_bytes_per_trigger or not max_files_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger or BATCH_BYTES)
     return reader.load(path)
 
 

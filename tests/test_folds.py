@@ -33,3 +33,11 @@ def test_aggregate_merges_blocks_in_order(spark):
 
 def test_no_rows_give_no_results(spark):
     assert folds.reduce_values(clicks(spark).where("false"), "name", "data", "seq", max).count() == 0
+
+
+def test_running_aggregate_carries_over_blocks(spark):
+    joined = folds.Aggregate(create=list, add=lambda seen, v: [*seen, v], result=lambda seen: ",".join(map(str, seen)),
+                             merge=lambda earlier, later: earlier + later)
+    out = folds.running_aggregate(clicks(spark), "name", "data", "seq", joined, "text STRING", block_rows=7)
+    want = {s: ",".join(str(v) for i, m, v in sorted(ROWS) if m == n and i <= s) for s, n, _ in ROWS}
+    assert {r["seq"]: r["text"] for r in out.collect()} == want and out.columns == ["seq", "name", "text"]

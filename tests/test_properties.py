@@ -4,11 +4,13 @@ Block sizes and block counts are tiny, so values carried from earlier blocks are
 """
 
 import datetime as dt
+import math
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rivulet.operators import alarms, clicks, enrich
+from rivulet.operators import alarms, clicks, enrich, folds
+from rivulet.plans.clicks import WEIGHTED_FOLD
 
 CLICK_SCHEMA = "seq BIGINT, name STRING, data INT, timestamp BIGINT, event_time TIMESTAMP"
 RULE_SCHEMA = "rule_id BIGINT, rule_time TIMESTAMP, value INT"
@@ -73,11 +75,34 @@ def test_odd_carry_and_weighted_fold_match_sequential_model(spark, drawn):
             fold = v if fold is None else fold + 10 * v
             fold_want[seq] = fold
     carry = {r.seq: r.output for r in clicks.odd_carry(df, block_rows=3).collect()}
-    fold = {r.seq: r.running_fold for r in clicks.weighted_running_fold(df, block_rows=3).collect()}
+    fold = {r.seq: r.running_fold for r in folds.running_aggregate(
+        df, "name", "data", "seq", WEIGHTED_FOLD, "running_fold BIGINT", block_rows=3).collect()}
     assert carry == carry_want
     assert fold == fold_want
 
 
+@settings(max_examples=15, deadline=None)
+@given(st.lists(click, max_size=30))
+def test_sessions_and_delays_match_sequential_models(spark, drawn):
+    # Half-second steps, so that pauses of exactly the gap of two seconds occur.
+    rows = [(i, n, v, 0, T0 + dt.timedelta(seconds=t / 2)) for i, (n, v, t) in enumerate(drawn)]
+    df = spark.createDataFrame(rows, CLICK_SCHEMA)
+    want = []
+    for name, group in by_name(rows).items():
+        session = []
+        for row in sorted(group, key=lambda r: r[4]):
+            if session and row[4] - session[-1][4] > dt.timedelta(seconds=2):
+                want.append((name, session[0][4], session[-1][4], len(session), sum(r[2] for r in session)))
+                session = []
+            session.append(row)
+        want.append((name, session[0][4], session[-1][4], len(session), sum(r[2] for r in session)))
+    assert sorted(map(tuple, clicks.sessions(df, 2).collect()), key=repr) == sorted(want, key=repr)
+
+    delays = [max(0, math.ceil((max((r[4] for r in rows[:i]), default=t) - t).total_seconds())) for i, (*_, t) in enumerate(rows)]
+    profile = {r["delay_s"]: (r["clicks"], r["covered"]) for r in clicks.delay_profile(df, block_rows=3).collect()}
+    assert profile == {d: (delays.count(d), sum(x <= d for x in delays) / len(delays)) for d in set(delays)}
+
+
 rule = st.tuples(st.integers(0, 8), st.integers(-3, 3))
 
 
