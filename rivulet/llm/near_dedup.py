@@ -4,6 +4,9 @@ Every text is a sequence of five-word shingles, made distinct by their occurrenc
 sketch value takes the two shingles with the smallest hashes and keeps them in text order, so
 two texts agree on it the more often the smaller the edits between them are. Texts that share
 sketch values are candidates; an alignment of their shingles decides.
+
+In a group of texts that share much but are not all linked, a comparison with one leader settles
+little. Such texts are joined once more on their rarest shingles, which linked texts must share.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import components
@@ -29,6 +32,10 @@ SKETCHES = 16
 AGREEING = 4
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 _CHUNK = 1 << 15  # shingles hashed at once
+_SLOTS = 1 << 20  # counters of shingles; the counts only order shingles, so sharing one is harmless
+FIRST = 4  # pairs compared first between two components, as one link joins them
+#: Texts of m and n shingles are linked if they share at least this part of m + n.
+_SHARED = SIMILARITY / (1 + SIMILARITY)
 
 
 def sketch(grams: np.ndarray) -> np.ndarray:
@@ -109,6 +116,51 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def _slots(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(44)).astype(np.int64)
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(_SLOTS, dtype=np.int64)
+    for batch in batches:
+        for text in batch.column("text").cast(pa.binary()):
+            np.add.at(counts, _slots(_grams(text.as_py())), 1)
+    slots = np.flatnonzero(counts)
+    for start in range(0, len(slots), _CHUNK):
+        part = slots[start:start + _CHUNK]
+        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[part])], ["slot", "n"])
+
+
+def rarest(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
+    """The rarest of a text's distinct shingles, rarest first, and how many of them count for it as
+    the shorter text of a pair.
+
+    Of two linked texts, the first shingle in this order that both have is among these of the
+    longer text, and among the first so many of the shorter one.
+    """
+    size = len(grams)
+    ordered = grams[np.lexsort((grams, counts[_slots(grams)]))]
+    longer, shorter = (size - int(np.ceil(part * size - 1e-6)) + 1 for part in (SIMILARITY, 2 * _SHARED))
+    return ordered[:longer], shorter
+
+
+def _rarest(counts: np.ndarray):
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, component, text in zip(*(batch.column(c) for c in ("node", "component", "text")), strict=True):
+                grams = _grams(text.cast(pa.binary()).as_py())
+                if not len(grams):
+                    continue
+                found, shorter = rarest(grams, counts)
+                place = np.flatnonzero(counts[_slots(found)] > 1)  # others have no second holder
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found[place].view(np.int64)), pa.array(np.full(len(place), node.as_py())),
+                     pa.array(np.full(len(place), component.as_py())), pa.array(np.full(len(place), len(grams))),
+                     pa.array(place), pa.array(place < shorter)],
+                    ["gram", "node", "component", "size", "place", "shorter"])
+    return step
+
+
 def _candidates(texts: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of nodes that may be near-duplicates.
 
@@ -136,6 +188,73 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return known.where(agreeing >= AGREEING).select("a", "b")
 
 
+def _bodies(rows: DataFrame, wanted: DataFrame, job: str) -> DataFrame:
+    """The texts at the places ``_row`` of ``wanted``, with its other columns."""
+    return store(rows.select("_row", "text").join(wanted.hint("shuffle_hash"), "_row").drop("_row"), job)
+
+
+def _links(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
+    """The pairs whose texts are similar."""
+    met = pairs.select("a", "b").join(bodies.select(F.col("node").alias("b"), F.col("text").alias("text_b")).hint("merge"), "b")
+    met = met.join(bodies.select(F.col("node").alias("a"), F.col("text").alias("text_a")).hint("merge"), "a")
+    return met.mapInArrow(_similar, "a bigint, b bigint")
+
+
+def _unsettled(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Texts that may have a link which no leader showed: ``node``, ``component``, ``_row``.
+
+    Two such texts are in different components and agree on ``AGREEING`` sketch values, each with a
+    third text as the leader.
+    """
+    placed = texts.join(groups.hint("merge"), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"), F.col("rank._row").alias("_row"), "sketch")
+    members = placed.select("node", "component", F.explode(F.transform("sketch", lambda v, i: F.xxhash64(i, v))).alias("key"))
+    mixed = members.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = dealt(mixed.where("n > 2 AND low <> high").select("key"))
+    nodes = members.join(mixed.hint("merge"), "key").groupBy("node").count().where(F.col("count") >= AGREEING)
+    return placed.drop("sketch").join(nodes.select("node").hint("merge"), "node")
+
+
+def _sharing(rarest_grams: DataFrame) -> DataFrame:
+    """Pairs of different components that share a rare shingle and are long enough after it to be linked."""
+    one = rarest_grams.where("shorter").select("gram", *[F.col(c).alias(f"{c}_a") for c in ("node", "component", "size", "place")])
+    other = rarest_grams.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("node", "component", "size", "place")])
+    left = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    met = one.join(other.hint("merge"), "gram").where(
+        (F.col("component_a") != F.col("component_b")) & (F.col("size_a") <= F.col("size_b"))
+        & (left >= _SHARED * (F.col("size_a") + F.col("size_b")) - 1e-6))
+    return met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
+
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs between different components, with these as ``low`` and ``high``."""
+    for side in ("a", "b"):
+        known = groups.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
+        pairs = pairs.join(known.hint("merge"), side, "left").withColumn(f"of_{side}", F.coalesce(f"of_{side}", side))
+    return pairs.where("of_a <> of_b").select("a", "b", F.least("of_a", "of_b").alias("low"), F.greatest("of_a", "of_b").alias("high"))
+
+
+def _settled(rows: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """``groups`` joined by the links that no leader showed."""
+    unsettled = store(_unsettled(texts, groups), "unsettled")
+    if unsettled.isEmpty():
+        return groups
+    bodies = _bodies(rows, unsettled, "unsettled_bodies")
+    found = bodies.mapInArrow(_counted, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(_SLOTS, dtype=np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    grams = store(bodies.mapInArrow(
+        _rarest(counts), "gram bigint, node bigint, component bigint, size bigint, place bigint, shorter boolean"), "rarest")
+    pairs = store(_sharing(grams), "sharing")
+
+    turn = F.row_number().over(Window.partitionBy("low", "high").orderBy(F.xxhash64("a", "b")))
+    first = store(_apart(pairs, groups).withColumn("turn", turn).where(F.col("turn") <= FIRST).select("a", "b"), "first_pairs")
+    for these in (first, pairs.join(first.hint("merge"), ["a", "b"], "left_anti")):
+        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = components(known.union(_links(_apart(these, groups), bodies)))
+    return groups
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` with its group of near-duplicates and whether it stays.
 
@@ -164,10 +283,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = store(_candidates(texts), "candidates")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = texts.select("node", F.col("rank._row").alias("_row")).join(needed, "node")
-    bodies = store(rows.select("_row", "text").join(wanted.hint("shuffle_hash"), "_row").select("node", "text"), "bodies")
-    met = pairs.join(bodies.select(F.col("node").alias("b"), F.col("text").alias("text_b")).hint("merge"), "b")
-    met = met.join(bodies.select(F.col("node").alias("a"), F.col("text").alias("text_a")).hint("merge"), "a")
-    groups = components(met.mapInArrow(_similar, "a bigint, b bigint"))
+    groups = _settled(rows, texts, components(_links(pairs, _bodies(rows, wanted, "bodies"))))
 
     placed = texts.join(groups.hint("merge"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = store(placed.select("digest", "copies", "rank", "component"), "placed")

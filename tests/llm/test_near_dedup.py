@@ -83,3 +83,16 @@ def test_no_link_of_the_table_is_lost(spark, data_root):
     # Nothing else is dropped: each dropped document has a link.
     linked = {i for pair in links for i in pair}
     assert {i for i, k in keep.items() if i != k} <= linked
+
+
+def test_links_within_a_family_of_templated_texts(spark):
+    # Made-up texts: 85 % template, and linked pairs that also share most of the rest.
+    template, rows = words(340, 1), []
+    for pair in range(150):
+        own = words(60, 100 + pair)
+        rows += [(2 * pair, " ".join(template + own)), (2 * pair + 1, " ".join(template + own[:30] + words(30, 1000 + pair)))]
+    texts = {i: grams(text) for i, text in rows}
+    assert all(near_dedup.similarity(texts[2 * p], texts[2 * p + 1]) >= 0.8 for p in range(150))
+    assert near_dedup.similarity(texts[0], texts[2]) < 0.8
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.keep_id for r in found} == {i: i // 2 * 2 for i in texts}
