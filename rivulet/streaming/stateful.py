@@ -191,27 +191,39 @@ ENRICH_OUTPUT = "seq BIGINT, id STRING, name STRING, age STRING, city STRING"
 
 
 class AsofEnrichment(InOrder):
-    """Gives each main line the latest dimension line before it."""
+    """Gives each main line the latest dimension line before it.
+
+    A line that arrives behind the watermark can't be placed any more. It is put out as it is, with
+    its channel as ``late``.
+    """
 
     columns = "seq: BIGINT, channel: STRING, name: STRING, age: STRING, city: STRING"
     memory = "age STRING, city STRING"
-    output = ENRICH_OUTPUT
+    output = ENRICH_OUTPUT + ", late STRING"
     page = 4096
 
+    def handleInputRows(self, key, rows, timerValues):
+        watermark = timerValues.getCurrentWatermarkInMs()
+        for frame in rows:
+            behind = (frame["seq"] <= watermark) & (watermark > 0)  # 0: nothing has been read before
+            yield from super().handleInputRows(key, iter([frame[~behind]]), timerValues)
+            if behind.any():
+                yield frame[behind].rename(columns={"channel": "late"})[["seq", "id", "name", "age", "city", "late"]]
+
     def apply(self, key, rows, memory, watermark):
         out = []
         for seq, channel, name, age, city in rows:
             if channel == "dim":
                 memory = (age, city)
             else:
-                out.append((seq, key[0], name, *(memory or (None, None))))
+                out.append((seq, key[0], name, *(memory or (None, None)), None))
         return out, memory
 
 
-def with_position_clock(lines: DataFrame) -> DataFrame:
+def with_position_clock(lines: DataFrame, disorder: int = 0) -> DataFrame:
     """Lines with their position as event time ``position`` (one millisecond each), so that the
-    watermark tells how far a stream has been read."""
-    return lines.withColumn("position", F.timestamp_millis("seq")).withWatermark("position", "0 seconds")
+    watermark tells how far a stream has been read. It stays ``disorder`` positions behind the furthest line."""
+    return lines.withColumn("position", F.timestamp_millis("seq")).withWatermark("position", f"{disorder} milliseconds")
 
 
 def asof_enrich_stream(parsed_lines: DataFrame) -> DataFrame:
@@ -219,9 +231,11 @@ def asof_enrich_stream(parsed_lines: DataFrame) -> DataFrame:
     the latest dimension line of its id before it by ``seq``; earlier outputs are never revised.
 
     The watermark follows the stream that is behind, so a main line waits until the dimension has
-    been read up to its position, and a dimension that is ahead changes nothing.
+    been read up to its position, and a dimension that is ahead changes nothing. Lines of either
+    channel that arrive behind the watermark come out with their channel as ``late``.
     """
-    return _in_order(parsed_lines.select("seq", "channel", "id", "name", "age", "city", "position"), "id", AsofEnrichment())
+    # Without the clock's column, as Spark would silently drop late rows by it.
+    return _in_order(parsed_lines.select("seq", "channel", "id", "name", "age", "city"), "id", AsofEnrichment())
 
 
 CURRENT_OUTPUT = "seq BIGINT, id STRING, name STRING, age STRING, city STRING"
