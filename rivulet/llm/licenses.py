@@ -3,7 +3,8 @@
 Every pair of neighbouring words of a text is joined to the pairs of the templates. Matches of a
 template that start at the same place of the text lie on one diagonal; its votes say how much
 of the template stands there. Neighbouring diagonals are merged, which bridges a word put in or
-left out. Everything runs as DataFrame operations.
+left out. A notice then counts only if the words that tell it from other licences match too.
+Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ NOTICES = {
     "licensed under the gnu general public license version 2": "gpl-2.0",
     "licensed under cc by nc 4 0": "cc-by-nc-4.0",
     "licensed under cc by sa 4 0": "cc-by-sa-4.0",
+    "licensed under cc by nc sa 4 0": "cc-by-nc-sa-4.0",
     "licensed under a creative commons attribution 4 0 international license": "cc-by-4.0",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
@@ -35,6 +37,9 @@ NOTICES = {
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
 COVERED = 0.8
+#: Words that tell licences apart. Each has to follow the word before it in the notice: "GNU Lesser
+#: General" is not "GNU General", and "BY-NC-SA 4" is neither "BY-NC 4" nor "BY-SA 4".
+TELLING = {"2", "3", "4", "nc", "sa", "general"}
 GAP = 2  # merged diagonals are at most so many words apart
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -45,10 +50,11 @@ def _templates(spark: SparkSession) -> DataFrame:
     rows = []
     for number, (text, label) in enumerate([*PHRASES.items(), *NOTICES.items()]):
         words = text.split()
-        rows += [(number, label, number < len(PHRASES), len(words) - 1, at, one, other)
+        needed = sum(1 << at for at, word in enumerate(words[1:]) if word in TELLING)
+        rows += [(number, label, number < len(PHRASES), len(words) - 1, needed, at, one, other)
                  for at, (one, other) in enumerate(zip(words, words[1:]))]
     table = spark.createDataFrame(
-        rows, "template int, label string, phrase boolean, pairs int, at int, one string, other string")
+        rows, "template int, label string, phrase boolean, pairs int, needed bigint, at int, one string, other string")
     return table.withColumn("gram", F.xxhash64("one", "other"))
 
 
@@ -81,16 +87,17 @@ def scan(docs: DataFrame) -> DataFrame:
     met = grams.join(F.broadcast(_templates(docs.sparkSession)), ["gram", "one", "other"], "left")
 
     by_template = Window.partitionBy("_row", "template").orderBy("start")
-    diagonals = met.groupBy("_row", "doc_id", "template", "label", "phrase", "pairs", (F.col("place") - F.col("at")).alias("start")).agg(
-        F.count("at").alias("votes"), F.max("place").alias("last_place"))
+    diagonals = met.groupBy("_row", "doc_id", "template", "label", "phrase", "pairs", "needed", (F.col("place") - F.col("at")).alias("start")).agg(
+        F.count("at").alias("votes"), F.bit_or(F.expr("shiftleft(1L, at)")).alias("matched"), F.max("place").alias("last_place"))
     apart = F.col("start") - F.lag("start").over(by_template) > GAP
     merged = diagonals.withColumn("run", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(by_template))
-    spans = merged.groupBy("_row", "doc_id", "template", "label", "phrase", "pairs", "run").agg(
-        F.least(F.sum("votes"), F.first("pairs")).alias("votes"),
+    spans = merged.groupBy("_row", "doc_id", "template", "label", "phrase", "pairs", "needed", "run").agg(
+        F.bit_or("matched").alias("matched"),
         F.collect_list(F.when(F.col("phrase") & (F.col("votes") == F.col("pairs")), F.col("start"))).alias("starts"),
         F.max("last_place").alias("last_place"))
-    phrase, covered = F.size("starts") > 0, F.col("votes") / F.col("pairs")
-    found = phrase | (~F.col("phrase") & (covered >= COVERED))
+    phrase, covered = F.size("starts") > 0, F.bit_count("matched") / F.col("pairs")
+    found = phrase | (
+        ~F.col("phrase") & (covered >= COVERED) & (F.col("matched").bitwiseAND(F.col("needed")) == F.col("needed")))
     return spans.groupBy("_row", "doc_id").agg(
         F.coalesce(F.max("last_place") + 1, F.lit(0)).cast("long").alias("n_words"),
         F.sum(F.size("starts")).alias("n_base"),

@@ -44,6 +44,16 @@ def test_notices_survive_small_changes(spark):
     assert found[3].labels == "" and found[4].n_base == 2 and found[5].labels == ""
 
 
+def test_notices_of_related_licences_are_told_apart(spark):
+    gnu = "Licensed under the GNU {}General Public License version {}"
+    rows = [(1, gnu.format("", 3), "gpl-3.0"), (2, gnu.format("", 2), "gpl-2.0"), (3, gnu.format("Lesser ", 3), ""),
+            (4, "Licensed under CC BY-NC-SA 4.0", "cc-by-nc-sa-4.0"), (5, "Licensed under CC BY-NC 4.0", "cc-by-nc-4.0"),
+            (6, "Licensed under CC BY-SA 4.0.", "cc-by-sa-4.0"), (7, "Licensed under the Apache License, Version 2.0", "apache-2.0")]
+    found = licenses.scan(spark.createDataFrame([r[:2] for r in rows], "doc_id bigint, text string")).collect()
+    notices = {r.doc_id: ",".join(sorted(set(r.labels.split(",")) - set(r.base_labels.split(",")))) for r in found}
+    assert notices == {i: label for i, _, label in rows}
+
+
 def test_scan_stays_in_the_jvm(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
     assert "Python" not in licenses.scan(docs)._jdf.queryExecution().executedPlan().toString()
