@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import bpe, embeddings, exact_dedup, licenses, mixing, near_dedup, quality, sharding, toxicity, warc
+from rivulet.llm import (
+    bpe, embeddings, exact_dedup, languages, licenses, mixing, near_dedup, phrases, quality, resampling, sharding, toxicity, warc,
+)
 from rivulet.llm.rows import read_table
 from rivulet.session import run_folder
 
@@ -62,3 +64,18 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to tokens and decoded again."""
     return bpe.encode(read_table(spark, folder, "documents"), bpe.read_ranks()).drop("_row")
+
+
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together most strongly."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+def benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its worth for a corpus like the benchmark, and the rank of those drawn."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the language that most of its text is in."""
+    return languages.languages(read_table(spark, folder, "documents"))
