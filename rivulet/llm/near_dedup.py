@@ -6,7 +6,8 @@ two texts agree on it the more often the smaller the edits between them are. Tex
 sketch values are candidates; an alignment of their shingles decides.
 
 In a group of texts that share much but are not all linked, a comparison with one leader settles
-little. Such texts are joined once more on their rarest shingles, which linked texts must share.
+little. Such texts are joined once more on their rarest shingles, which linked texts must share:
+first with the most central text that has such a shingle, then with all others still apart from them.
 """
 
 from __future__ import annotations
@@ -151,13 +152,14 @@ def _rarest(counts: np.ndarray):
                 grams = _grams(text.cast(pa.binary()).as_py())
                 if not len(grams):
                     continue
+                own = float((1 / counts[_slots(grams)]).mean())  # small for a text that others are made from
                 found, shorter = rarest(grams, counts)
                 place = np.flatnonzero(counts[_slots(found)] > 1)  # others have no second holder
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found[place].view(np.int64)), pa.array(np.full(len(place), node.as_py())),
                      pa.array(np.full(len(place), component.as_py())), pa.array(np.full(len(place), len(grams))),
-                     pa.array(place), pa.array(place < shorter)],
-                    ["gram", "node", "component", "size", "place", "shorter"])
+                     pa.array(place), pa.array(place < shorter), pa.array(np.full(len(place), own))],
+                    ["gram", "node", "component", "size", "place", "shorter", "own"])
     return step
 
 
@@ -226,6 +228,23 @@ def _sharing(rarest_grams: DataFrame) -> DataFrame:
     return met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
+def _central(rarest_grams: DataFrame) -> DataFrame:
+    """Texts that share a rare shingle, each paired with the one that has least of its own.
+
+    Many near copies of one text differ from each other, but not from that text.
+    """
+    first = dealt(rarest_grams.groupBy("gram").agg(F.min(F.struct("own", "node", "component", "size")).alias("first")))
+    met = rarest_grams.join(first.hint("merge"), "gram").where(
+        (F.col("component") != F.col("first.component"))
+        & (F.least("size", "first.size") >= SIMILARITY * F.greatest("size", "first.size")))
+    return met.select(F.least("node", "first.node").alias("a"), F.greatest("node", "first.node").alias("b")).distinct()
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` with the components that ``links`` connect made one."""
+    return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+
+
 def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """The pairs between different components, with these as ``low`` and ``high``."""
     for side in ("a", "b"):
@@ -244,14 +263,15 @@ def _settled(rows: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
     counts = np.zeros(_SLOTS, dtype=np.int64)
     counts[found["slot"].to_numpy()] = found["n"].to_numpy()
     grams = store(bodies.mapInArrow(
-        _rarest(counts), "gram bigint, node bigint, component bigint, size bigint, place bigint, shorter boolean"), "rarest")
-    pairs = store(_sharing(grams), "sharing")
+        _rarest(counts), "gram bigint, node bigint, component bigint, size bigint, place bigint, shorter boolean, own double"), "rarest")
+    groups = _joined(groups, _links(store(_central(grams), "central"), bodies))
+    now = grams.drop("component").join(groups.hint("merge"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    pairs = store(_sharing(now), "sharing")
 
     turn = F.row_number().over(Window.partitionBy("low", "high").orderBy(F.xxhash64("a", "b")))
     first = store(_apart(pairs, groups).withColumn("turn", turn).where(F.col("turn") <= FIRST).select("a", "b"), "first_pairs")
     for these in (first, pairs.join(first.hint("merge"), ["a", "b"], "left_anti")):
-        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        groups = components(known.union(_links(_apart(these, groups), bodies)))
+        groups = _joined(groups, _links(_apart(these, groups), bodies))
     return groups
 
 
