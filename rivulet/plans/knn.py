@@ -1,10 +1,11 @@
-"""k-nearest-neighbour jobs over the ``knn_points`` table of a folder."""
+"""k-nearest-neighbour jobs over the ``knn_points`` and ``embeddings`` tables of a folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rivulet.operators import knn
+from rivulet.operators import knn, neighbours
 from rivulet.sources.tables import read_table
 
 K = 4
@@ -38,3 +39,9 @@ def knn_leave_one_out(spark: SparkSession, folder: str) -> DataFrame:
 def knn_holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Leave-one-out accuracy of the classifier."""
     return knn.accuracy(knn_leave_one_out(spark, folder))
+
+
+def vector_knn_classify(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector with its nearest labelled vectors and the label that most of them have."""
+    rows = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label")
+    return neighbours.classify(rows, K).withColumnRenamed("id", "vec_id")

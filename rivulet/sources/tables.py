@@ -26,6 +26,8 @@ SCHEMAS: dict[str, str] = {
     "api_log_docs": "doc_id BIGINT, body STRING",
     # Labelled and unlabelled 2-D points.
     "knn_points": "point_id BIGINT, features ARRAY<DOUBLE>, label DOUBLE",
+    # Vectors of any length, some labelled.
+    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
     # Control stream of rule values.
     "rule_updates": "rule_id BIGINT, rule_time TIMESTAMP, value INT",
 }

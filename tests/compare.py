@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "click_events", "text_lines", "socket_lines", "log_info", "loginfo_replica", "log_changes",
-    "api_log_docs", "knn_points", "rule_updates",
+    "api_log_docs", "knn_points", "rule_updates", "embeddings",
 ]
 
 
