@@ -29,3 +29,9 @@ def write_bytes(path: str, data: bytes) -> None:
     """Write ``data`` as the whole content of ``path``."""
     with open_output(path) as out:
         out.write(data)
+
+
+def remove_folder(path: str) -> None:
+    """Remove a folder that the caller has written itself, with all it holds."""
+    fs, inner = resolve(path)
+    fs.delete_dir(inner)

@@ -2,7 +2,7 @@
 
 State lives in Spark's checkpointed state store, so a restarted query resumes its totals
 without reading its input again. Results are emitted in update mode: each micro-batch writes
-the rows whose value changed, and the current table is each key's latest row.
+the rows whose value changed, and the table below ``out`` keeps each key's latest row.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from rivulet.functions.text import whitespace_tokens
 from rivulet.operators.windows import stamp_processing_time, window_click_sums, window_word_fold
 from rivulet.operators.words import tokens
 from rivulet.sources.tables import SCHEMAS
-from rivulet.streaming.core import batch_writer, latest_per_key, read_stream, run_until_caught_up
+from rivulet.streaming.core import read_stream, run_until_caught_up
+from rivulet.streaming.merged import latest_table, update_writer
 
 WORD_COUNT_SCHEMA = "word STRING, count BIGINT"
 CLICK_TOTALS_SCHEMA = "name STRING, total_data BIGINT, last_timestamp BIGINT"
@@ -62,37 +63,36 @@ def _seconds(text: str) -> float:
     return float(amount) * {"second": 1, "seconds": 1, "minute": 60, "minutes": 60}[unit]
 
 
+def _kept_current(spark: SparkSession, updates: DataFrame, out: str, checkpoint: str, schema: str, keys: list[str]) -> DataFrame:
+    """Run a query that emits changed rows, and return each key's latest row."""
+    table = latest_table(spark, out, schema, keys)
+    run_until_caught_up(updates.writeStream.outputMode("update").foreachBatch(update_writer(table)), checkpoint)
+    return table.rows().drop("batch_id")
+
+
 def run_word_count(spark: SparkSession, source: str, out: str, checkpoint: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the line table at ``source`` through the word count; return the current counts."""
     lines = read_stream(spark, source, SCHEMAS["text_lines"], max_files_per_trigger=max_files_per_trigger)
-    writer = word_count_updates(lines).writeStream.outputMode("update").foreachBatch(batch_writer(out))
-    run_until_caught_up(writer, checkpoint)
-    return latest_per_key(spark, out, WORD_COUNT_SCHEMA, ["word"])
+    return _kept_current(spark, word_count_updates(lines), out, checkpoint, WORD_COUNT_SCHEMA, ["word"])
 
 
 def run_click_totals(spark: SparkSession, source: str, out: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the click table at ``source`` through per-name totals; return the current totals."""
     clicks = read_stream(spark, source, SCHEMAS["click_events"], max_files_per_trigger=max_files_per_trigger)
-    writer = click_total_updates(clicks).writeStream.outputMode("update").foreachBatch(batch_writer(out))
-    run_until_caught_up(writer, checkpoint)
-    return latest_per_key(spark, out, CLICK_TOTALS_SCHEMA, ["name"])
+    return _kept_current(spark, click_total_updates(clicks), out, checkpoint, CLICK_TOTALS_SCHEMA, ["name"])
 
 
 def run_late_windows(spark: SparkSession, source: str, out: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream clicks through the late-tolerant sliding windows; return the current window values."""
     clicks = read_stream(spark, source, SCHEMAS["click_events"], max_files_per_trigger=max_files_per_trigger)
-    writer = late_window_updates(clicks).writeStream.outputMode("update").foreachBatch(batch_writer(out))
-    run_until_caught_up(writer, checkpoint)
-    return latest_per_key(spark, out, WINDOW_SCHEMA, ["name", "window_start"])
+    return _kept_current(spark, late_window_updates(clicks), out, checkpoint, WINDOW_SCHEMA, ["name", "window_start"])
 
 
 def run_live_word_fold(spark: SparkSession, source: str, out: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream lines through the wall-clock windows; return every window's current folds."""
     lines = read_stream(spark, source, SCHEMAS["text_lines"], max_files_per_trigger=max_files_per_trigger)
-    writer = live_word_fold_updates(lines).writeStream.outputMode("update").foreachBatch(batch_writer(out))
-    run_until_caught_up(writer, checkpoint)
-    return latest_per_key(spark, out, LIVE_FOLD_SCHEMA, ["window_start", "word"])
+    return _kept_current(spark, live_word_fold_updates(lines), out, checkpoint, LIVE_FOLD_SCHEMA, ["window_start", "word"])

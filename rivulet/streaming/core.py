@@ -8,14 +8,15 @@ once per batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rivulet.streaming.merged import missing_path
+
 
 BATCH_BYTES = "1g"
 
@@ -62,18 +63,12 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows written by a batch sink, with their ``batch_id``."""
     try:
         return spark.read.schema(f"{schema}, batch_id BIGINT").option("basePath", path).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not missing_path(error):
+            raise
         return spark.createDataFrame([], f"{schema}, batch_id BIGINT")
 
 
-def latest_per_key(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
-    """Current result of an update-mode sink: each key's row from the latest batch that wrote it."""
-    rows = read_batches(spark, path, schema)
-    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Process everything available now (in as many micro-batches as the source allows), then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

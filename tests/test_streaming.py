@@ -119,6 +119,19 @@ def test_replication_starts_from_rows_and_a_position(spark, tmp_path):
     assert [r["reason"] for r in spark.read.parquet(f"{tmp_path}/rejects").collect()] == ["duplicate_insert"]
 
 
+def test_replication_from_the_latest_position_captures_what_comes_later(spark, tmp_path):
+    late = {"start": {"mode": "latest"}}
+    begun = Replica(spark, tmp_path / "begun")
+    assert begun.run([change(1, "r", None, image(1)), change(2, "c", None, image(2))], **late) == {}
+    assert begun.run([change(3, "c", None, image(3))], **late) == {3: "x"}
+    assert begun.run([change(4, "c", None, image(4))], checkpoint="another", **late) == {3: "x", 4: "x"}
+
+    empty = Replica(spark, tmp_path / "empty")
+    assert empty.run([], **late) == {}
+    assert empty.run([change(1, "c", None, image(1))], **late) == {1: "x"}
+    assert empty.run([change(2, "c", None, image(2))], **late) == {1: "x", 2: "x"}
+
+
 def test_replication_stops_at_an_unreadable_commit(spark, tmp_path):
     replica = Replica(spark, tmp_path)
     replica.run([change(1, "r", None, image(1))])
