@@ -12,21 +12,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.labels import fold
-from rivulet.llm.rows import store
 from rivulet.session import ship_package
 
 FOLDS, HELD_OUT = 3, 1
-SAMPLE = 2_000  # texts learned from for each language at most
+SAMPLE = 2_000  # texts learned from for each language, or all if there are fewer
 UNKNOWN = "und"
 LONGEST = 4  # bytes of a run
 SLOTS = 1 << 15  # counters of runs
 PENALTY = 12.0  # what a further language must add to the log-likelihood, times the logarithm of the text's runs
 STEPS = 20  # of expectation-maximisation at most
 _WINDOW = 1 << 20  # characters read at once
+_DRAWS = 1 << 20
 
 _BYTES = np.arange(256)
 _LETTER = (_BYTES >= 0x80) | ((_BYTES | 0x20 >= 0x61) & (_BYTES | 0x20 <= 0x7A))
@@ -109,12 +109,13 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Learn every language from at most ``sample`` documents outside the held-out fold."""
+    """Learn every language from about ``sample`` documents outside the held-out fold."""
     ship_package(docs.sparkSession)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    known = docs.where((fold(FOLDS) != HELD_OUT) & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    ids = store(known.select("doc_id", "lang").withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= sample), "languages")
-    texts = known.select("doc_id", "lang", "text").join(ids.select("doc_id", "lang").distinct(), ["doc_id", "lang"], "left_semi")
+    known = docs.where((fold(FOLDS) != HELD_OUT) & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
+    # Few rows: the model holds SLOTS counters for each language as well.
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(_DRAWS)) * F.col("size") < F.lit(_DRAWS) * sample
+    texts = known.join(F.broadcast(sizes), "lang").where(drawn)
     counts = texts.select("lang", "text").mapInArrow(_counted, "lang string, slot int, n bigint").groupBy("lang", "slot").agg(F.sum("n").alias("n"))
     found = counts.toArrow()
     names = sorted(set(found["lang"].to_pylist()))
