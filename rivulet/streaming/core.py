@@ -18,14 +18,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from rivulet.streaming.merged import missing_path
 
 
-BATCH_BYTES = "1g"
+BATCH_BYTES = 1 << 30
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, fmt: str = "parquet",
-                max_files_per_trigger: int | None = None, max_bytes_per_trigger: str | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A file stream with an explicit schema; new files become new micro-batches.
 
-    The two caps bound a micro-batch (by file count, or by size such as ``"10g"``), which
+    The two caps bound a micro-batch (by file count, or size in bytes), which
     bounds the rows a state function receives for one key in one call. Without either, a
     micro-batch takes ``BATCH_BYTES``, so a first run over a backlog is cut up as well.
     """

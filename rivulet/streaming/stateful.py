@@ -1,5 +1,5 @@
-"""Per-key stateful stream processing: caller process functions, rising-value alarms with
-event-time timers, and enrichment from a changing dimension.
+"""Per-key stateful stream processing: rising-value alarms with event-time timers, and enrichment
+from a changing dimension.
 
 Alarms and as-of lookups depend on the order of a key's rows, which a stream doesn't keep. Their
 rows wait in the state store until the watermark has passed them, and are then applied in order
@@ -9,10 +9,9 @@ column; across micro-batches they rely on the order in which the source reads it
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from typing import Any
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,41 +20,6 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from rivulet.session import ship_package
 
-# A process function: (key tuple, the key's rows of one batch sorted by order, state value or
-# None) -> (output rows, new state value or None to keep none).
-ProcessFn = Callable[[tuple, pd.DataFrame, tuple | None], tuple[pd.DataFrame, tuple | None]]
-
-
-def keyed_process(stream: DataFrame, key: str, order: str, process: ProcessFn, output_schema: str,
-                  state_schema: str) -> DataFrame:
-    """Run ``process`` per key over rows in ``order`` with per-key state; zero or more outputs per row."""
-    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        rows = pd.concat(frames, ignore_index=True).sort_values(order, kind="stable") if frames else None
-        if rows is None:
-            return
-        out, new_state = process(k, rows, state.get if state.exists else None)
-        if new_state is None:
-            state.remove()
-        else:
-            state.update(new_state)
-        if out is not None and len(out):
-            yield out
-
-    ship_package(stream.sparkSession)
-    return stream.groupBy(key).applyInPandasWithState(
-        step, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-
-
-def odd_carry_process(k: tuple, rows: pd.DataFrame, state: tuple | None) -> tuple[pd.DataFrame, tuple]:
-    """The odd-value carry as a process function: state is the sum of remembered odd values."""
-    values = rows["data"].to_numpy(dtype="int64")
-    odd = (values % 2 == 1) & (values > 0)
-    remembered = (0 if state is None else int(state[0])) + np.cumsum(np.where(odd, values, 0))
-    out = pd.DataFrame({"seq": rows["seq"].astype("int64").to_numpy(), "name": [k[0]] * len(rows),
-                        "output": np.where(odd, values, values + remembered)})
-    return out, (int(remembered[-1]),)
-
 
 class InOrder(StatefulProcessor):
     """Applies each key's rows in order, however they arrive, once the watermark has passed them.
