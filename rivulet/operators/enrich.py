@@ -91,14 +91,47 @@ def attach_filtered_rule(clicks: DataFrame, rules: DataFrame, accept: Column) ->
     return clicks.select("seq", "name", "data", value.alias("rule_value"))
 
 
+FEW_RULES = 100_000
+# Length of the pieces of time by which clicks and rules meet.
+SLOT_SECONDS = 3600
+
+
+def time_slot(time: Column, seconds: int = SLOT_SECONDS) -> Column:
+    """The piece of time in which an instant lies."""
+    return F.floor(F.unix_micros(time) / F.lit(seconds * 1_000_000)).cast("long")
+
+
+def governed(clicks: DataFrame, rules: DataFrame, name: str = "rule") -> DataFrame:
+    """Each click with the rule in force at its event time, as a struct ``name`` (null before the first).
+
+    A rule holds from its time to the next one's; of rules at one instant, the greatest ``rule_id`` counts.
+    Rules become periods, cut at the ends of time slots, and meet the clicks of their slots. So clicks
+    need no order, and a slot with many clicks can be split like any skewed join.
+    """
+    low, high = (F.timestamp_micros(F.lit(t).cast("long")) for t in clicks.agg(F.min(F.unix_micros("event_time")), F.max(F.unix_micros("event_time"))).first())
+    record = F.struct("rule_id", "rule_time", "value")
+    periods = rules.groupBy("rule_time").agg(F.max_by(record, "rule_id").alias(name)).withColumn(
+        "_until", F.lead("rule_time").over(Window.orderBy("rule_time")))  # a control stream is small
+    first, last = F.greatest("rule_time", low), F.least(F.coalesce("_until", high), high)
+    periods = periods.where((F.col("rule_time") <= high) & (first <= last)).withColumn(
+        "_slot", F.explode(F.sequence(time_slot(first), time_slot(last)))).withColumnRenamed("rule_time", "_from")
+    inside = (F.col("event_time") >= F.col("_from")) & (F.col("_until").isNull() | (F.col("event_time") < F.col("_until")))
+    met = clicks.withColumn("_at", time_slot(F.col("event_time"))).join(periods, (F.col("_at") == F.col("_slot")) & inside, "left")
+    return met.drop("_at", "_slot", "_from", "_until")
+
+
 def attach_latest_rule(clicks: DataFrame, rules: DataFrame, blocks: int | None = None) -> DataFrame:
     """Attach the whole latest rule record seen so far (one global slot) to every click.
 
-    Rules and clicks are interleaved by time, rules first at equal instants and later
-    ``rule_id`` later among rules. The interleaved stream is cut into ``blocks`` balanced
+    A rule counts from its own instant on, and of rules at one instant the greater ``rule_id`` is later.
+    Up to ``FEW_RULES`` rules are turned into periods (``governed``). With more of them, or with ``blocks``,
+    rules and clicks are interleaved by time. The interleaved stream is cut into ``blocks`` balanced
     ranges of that order and the slot is carried across them, so no task holds more than one
     range, however bursty the times.
     """
+    if blocks is None and rules.limit(FEW_RULES + 1).count() <= FEW_RULES:
+        return governed(clicks.select("seq", "name", "data", "event_time"), rules).select(
+            "seq", "name", "data", "rule.rule_id", "rule.rule_time", "rule.value")
     rule_rec = F.struct(F.col("rule_id"), F.col("rule_time"), F.col("value"))
     rule_rows = rules.select(
         F.col("rule_time").alias("_t"), F.lit(0).alias("_kind"), F.col("rule_id").alias("_pos"),
