@@ -1,6 +1,6 @@
 """Phrases whose words stand together far more often than chance would have it.
 
-Frequent phrases are found by length. The frequent phrases of one length are sent to all tasks as a
+Frequent phrases are found by length, from pairs on. Those of one length are sent to all tasks as a
 double-array trie; every position of the texts walks it at the same time. A longer phrase can only be
 frequent where a frequent phrase starts and another one starts at the next word, so only those
 places are counted, and the counts of all tasks are added up.
@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ _WORD = ~_ENDS & ~np.isin(_BYTES, list(b" \t"))
 _FOLDED = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).astype(np.uint8)
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = mix(_BYTES.astype(np.uint64) + np.uint64(1))
-_WINDOW = 1 << 20  # bytes hashed at once
+_WINDOW = 1 << 18  # bytes, or words of longer phrases, handled at once
 _FILTER = 1 << 26  # marks that tell most infrequent phrases from frequent ones
 
 _TOKENS = "lang string, tokens array<bigint>, id bigint, word string, n bigint"
@@ -45,24 +46,48 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-def _hashed(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and hashes of the words in UTF-8 bytes; memory is bounded by a window or the longest word."""
-    edges = np.flatnonzero(np.diff(_WORD[data], prepend=False, append=False))
-    starts, ends = edges[::2], edges[1::2]
-    size = max(_WINDOW, int((ends - starts).max(initial=0)))
-    up, down = _powers(_BASE, size), _powers(pow(_BASE, -1, 1 << 64), size)
-    hashes = np.empty(len(starts), dtype=np.uint64)
-    first = 0
-    while first < len(starts):
-        begin = int(starts[first])
-        last = max(first + 1, int(np.searchsorted(ends, begin + size, side="right")))
-        values = np.append(_VALUES[data[begin:ends[last - 1]]], np.uint64(0))
-        values[:-1] *= up[:len(values) - 1]
-        at = starts[first:last] - begin
-        bounds = np.stack((at, ends[first:last] - begin), axis=1).ravel()
-        hashes[first:last] = mix(np.add.reduceat(values, bounds)[::2] * down[at])
-        first = last
-    return starts, ends, hashes
+@lru_cache(maxsize=2)
+def _scales(size: int) -> tuple[np.ndarray, np.ndarray]:
+    return _powers(_BASE, size), _powers(pow(_BASE, -1, 1 << 64), size)
+
+
+def _window(data: np.ndarray, at: int) -> int:
+    """The end of the window that starts at ``at``; it cuts no word."""
+    end = at + _WINDOW
+    while end < len(data):
+        gaps = np.flatnonzero(~_WORD[data[end - _WINDOW:end]])
+        if len(gaps):
+            return end - _WINDOW + int(gaps[-1]) + 1
+        end += _WINDOW
+    return len(data)
+
+
+def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of the words in UTF-8 bytes, and which of them begin a new stretch.
+
+    Bytes are read in windows, so beside the results memory is bounded by a window or the longest word.
+    """
+    found, at, apart = [], 0, True
+    while at < len(data):
+        end = _window(data, at)
+        part = data[at:end]
+        edges = np.flatnonzero(np.diff(_WORD[part], prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2]
+        marks = np.cumsum(_ENDS[part], dtype=np.int32)
+        if len(starts):
+            up, down = _scales(max(_WINDOW, len(part)))
+            values = np.append(_VALUES[part] * up[:len(part)], np.uint64(0))
+            sums = np.add.reduceat(values, edges)[::2]
+            new = np.diff(marks[starts], prepend=0) > 0
+            new[0] |= apart
+            found.append((starts + at, ends + at, mix(sums * down[starts]), new))
+            apart = bool(marks[-1] > marks[starts[-1]])
+        else:
+            apart |= bool(marks[-1])
+        at = end
+    if not found:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, bool)
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,11 +105,10 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = np.array([int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest()) for lang in langs.dictionary.to_pylist()],
                         dtype=np.uint64)
 
-        starts, ends, hashes = _hashed(data)
+        starts, ends, hashes, apart = _words(data)
         of = np.searchsorted(starts, begins)  # the first word of each text
         lang = np.repeat(langs.indices.to_numpy(), np.diff(of))
         ids = np.maximum(mix(hashes ^ keys[lang]), np.uint64(1)).view(np.int64)
-        apart = np.diff(np.cumsum(_ENDS[data], dtype=np.int64)[starts], prepend=-1) > 0
         place = np.arange(len(ids)) + np.cumsum(apart)
         tokens = np.zeros(len(ids) + np.count_nonzero(apart), dtype=np.int64)
         tokens[place] = ids
@@ -117,21 +141,40 @@ def _marked(marks: np.ndarray, at: np.ndarray) -> np.ndarray:
     return (marks[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
+def _paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of all pairs of neighbouring words."""
+    for batch in batches:
+        words = batch.column("tokens").flatten().to_numpy()
+        at = np.flatnonzero((words[1:] != 0) & (words[:-1] != 0))
+        _, first, counts = np.unique(_joined(words[at], words[at + 1]), return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(words[at[first]]), pa.array(words[at[first] + 1]), pa.array(counts)], ["one", "other", "n"])
+
+
+def _joined(start: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(start.astype(np.uint64) * np.uint64(_BASE) + word.view(np.uint64))
+
+
 def _extended(trie: Trie, marks: np.ndarray):
     """A function that counts the phrases of one more word than the trie's."""
+    def places(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where such a phrase may start, and a hash of it."""
+        state = trie.walk(words)[:max(len(words) - trie.depth, 0)]
+        at = np.flatnonzero(state >= 0)
+        at = at[words[at + trie.depth] != 0]
+        at = at[_marked(marks, _runs(words, trie.depth)[at + 1])]
+        return at, _joined(state[at], words[at + trie.depth])
+
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = trie.depth + 1
         for batch in batches:
             words = batch.column("tokens").flatten().to_numpy()
-            state = trie.walk(words)[:max(len(words) - trie.depth, 0)]
-            at = np.flatnonzero(state >= 0)
-            at = at[words[at + trie.depth] != 0]
-            at = at[_marked(marks, _runs(words, trie.depth)[at + 1])]
-            ends = mix(state[at].astype(np.uint64) * np.uint64(_BASE) + words[at + trie.depth].view(np.uint64))
+            found = [(at + start, ends) for start in range(0, len(words), _WINDOW)
+                     for at, ends in [places(words[start:start + _WINDOW + trie.depth])]]
+            at, ends = map(np.concatenate, zip(*found, strict=True)) if found else (np.empty(0, np.int64), np.empty(0, np.uint64))
             _, first, which = np.unique(ends, return_index=True, return_inverse=True)
-            found = words[at[first][:, None] + np.arange(size)]
+            phrases = words[at[first][:, None] + np.arange(size)]
             yield pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1, dtype=np.int32) * size), pa.array(found.ravel())),
+                [pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1, dtype=np.int32) * size), pa.array(phrases.ravel())),
                  pa.array(np.bincount(which, minlength=len(first)))], ["phrase", "n"])
     return step
 
@@ -174,11 +217,13 @@ def collocations(docs: DataFrame, top: int = TOP, least: int = LEAST, longest: i
     ship_package(docs.sparkSession)
     read = store(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_or_empty().alias("text")).mapInArrow(_read, _TOKENS), "tokens")
     tokens, words = read.where("tokens IS NOT NULL").select("tokens"), read.where("id IS NOT NULL")
-    common = store(words.groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "words")
-    names = words.join(common.select("id"), "id", "left_semi").select("id", "lang", "word").distinct()
+    names = store(words.groupBy("id", "lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "words")
+    # In a large corpus nearly all words are frequent ones, so pairs aren't worth a trie.
+    pairs = tokens.mapInArrow(_paired, "one bigint, other bigint, n bigint").groupBy("one", "other").agg(F.sum("n").alias("n"))
+    pairs = store(pairs.where(F.col("n") >= least).select(F.array("one", "other").alias("phrase"), "n"), "phrases")
 
-    lengths = [common.select(F.array("id").alias("phrase"), "n")]
-    for size in range(1, longest):
+    lengths = [names.select(F.array("id").alias("phrase"), "n"), pairs]
+    for size in range(2, longest):
         lengths.append(_longer(tokens, lengths[-1], size, least))
     shorter, phrases = lengths[0], lengths[1]
     for i in range(2, longest):
@@ -193,7 +238,7 @@ def collocations(docs: DataFrame, top: int = TOP, least: int = LEAST, longest: i
 
     inner = phrases.select("n", F.explode(F.array(F.slice("phrase", F.lit(1), size - 1), F.slice("phrase", F.lit(2), size - 1))).alias("phrase"))
     whole = phrases.join(inner.distinct().hint("merge"), ["phrase", "n"], "left_anti").select("phrase")
-    spelled = whole.select("phrase", F.posexplode("phrase").alias("at", "id")).join(dealt(names).hint("merge"), "id")
+    spelled = whole.select("phrase", F.posexplode("phrase").alias("at", "id")).join(dealt(names.drop("n")).hint("merge"), "id")
     spelled = spelled.groupBy("phrase").agg(F.min("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("at", "word"))).alias("words"))
     spelled = spelled.select("phrase", "lang", F.array_join("words.word", " ").alias("spelled"))
 
