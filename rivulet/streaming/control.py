@@ -53,8 +53,9 @@ class RuleEffect:
         after = before.union(rules)
         changes = _counted(governed(clicks, after), "rule", 1)
         if not rules.isEmpty():
-            moved = self._moved(rules, before, after, earlier).persist()
-            changes = changes.union(_counted(moved, "old", -1)).union(_counted(moved, "new", 1))
+            if self.clicks.runs:
+                moved = self._moved(rules, before, after, earlier)
+                changes = changes.union(_counted(moved, "old", -1)).union(_counted(moved, "new", 1))
             update_writer(self.rules)(rules, batch_id)
         totals = changes.groupBy("rule_id").agg(F.sum("clicks").alias("clicks"), F.sum("total_data").alias("total_data"))
         update_writer(self.parts)(totals.select("rule_id", F.lit(batch_id).cast("long").alias("part"), "clicks", "total_data"), batch_id)
