@@ -18,13 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import components
 from rivulet.llm.rows import dealt, from_files, keep_rows, store, with_address
 from rivulet.llm.words import labelled, mix, shingles, word_hashes
-from rivulet.session import ship_package
+from rivulet.session import cut_lineage, ship_package
 
 SIMILARITY = 0.8
 SKETCHES = 16
@@ -34,7 +34,6 @@ AGREEING = 4
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 _CHUNK = 1 << 15  # shingles hashed at once
 _SLOTS = 1 << 20  # counters of shingles; the counts only order shingles, so sharing one is harmless
-FIRST = 4  # pairs compared first between two components, as one link joins them
 #: Texts of m and n shingles are linked if they share at least this part of m + n.
 _SHARED = SIMILARITY / (1 + SIMILARITY)
 
@@ -242,17 +241,12 @@ def _central(rarest_grams: DataFrame) -> DataFrame:
 
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
     """``groups`` with the components that ``links`` connect made one."""
+    links = cut_lineage(links)
+    if links.isEmpty():
+        return groups
     return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
 
 
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs between different components, with these as ``low`` and ``high``."""
-    for side in ("a", "b"):
-        known = groups.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
-        pairs = pairs.join(known.hint("merge"), side, "left").withColumn(f"of_{side}", F.coalesce(f"of_{side}", side))
-    return pairs.where("of_a <> of_b").select("a", "b", F.least("of_a", "of_b").alias("low"), F.greatest("of_a", "of_b").alias("high"))
-
-
 def _settled(rows: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
     """``groups`` joined by the links that no leader showed."""
     unsettled = store(_unsettled(texts, groups), "unsettled")
@@ -266,13 +260,7 @@ def _settled(rows: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
         _rarest(counts), "gram bigint, node bigint, component bigint, size bigint, place bigint, shorter boolean, own double"), "rarest")
     groups = _joined(groups, _links(store(_central(grams), "central"), bodies))
     now = grams.drop("component").join(groups.hint("merge"), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    pairs = store(_sharing(now), "sharing")
-
-    turn = F.row_number().over(Window.partitionBy("low", "high").orderBy(F.xxhash64("a", "b")))
-    first = store(_apart(pairs, groups).withColumn("turn", turn).where(F.col("turn") <= FIRST).select("a", "b"), "first_pairs")
-    for these in (first, pairs.join(first.hint("merge"), ["a", "b"], "left_anti")):
-        groups = _joined(groups, _links(_apart(these, groups), bodies))
-    return groups
+    return _joined(groups, _links(store(_sharing(now), "sharing"), bodies))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
