@@ -16,9 +16,9 @@ def click_df(spark, pairs, ts=100, time=T100):
     return spark.createDataFrame([(i + 1, n, d, ts, time) for i, (n, d) in enumerate(pairs)], CLICK_SCHEMA)
 
 
-MIXED = [("user1", 1), ("user1", 2), ("user2", 3), ("user1", 4), ("user2", 5)]
-LONG = MIXED + [("user1", 4), ("user2", 5)] * 5
-SINGLE = [("user1", v) for v in (1, 2, 3, 4, 5)]
+MIXED = [("ann", 6), ("bo", 9), ("bo", 2), ("ann", 1), ("ann", 8)]
+LONG = MIXED + [("bo", 7)] * 3
+SINGLE = [("cy", v) for v in (4, 7, 2, 9, 0)]
 
 
 def by_seq(df, col):
@@ -34,28 +34,27 @@ def test_split_rules(spark):
     assert got == [["a", "", "b"], [], [""], ["", "x"]]
 
 
-def test_word_count_of_the_sample_text(spark):
-    text = ["hello world", "hello test", "nihao test"] * 4 + ["zeta 518"]
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(text)], "line_id BIGINT, value STRING")
+def test_word_count_of_a_short_text(spark):
+    text = ["plum fig plum", "fig kiwi", "plum"]
+    df = spark.createDataFrame(list(enumerate(text)), "line_id BIGINT, value STRING")
     got = {r.word: (r["count"], r.weighted_fold) for r in words.word_counts(words.tokens(df)).collect()}
-    assert got == {"hello": (8, 71), "test": (8, 71), "world": (4, 31), "nihao": (4, 31),
-                   "zeta": (1, 1), "518": (1, 1)}
-    running = words.running_word_count(words.tokens(df), block_lines=3).where("word = 'hello'")
-    assert [r.running_count for r in running.orderBy("line_id", "position").collect()] == list(range(1, 9))
+    assert got == {"plum": (3, 21), "fig": (2, 11), "kiwi": (1, 1)}
+    running = words.running_word_count(words.tokens(df), block_lines=1).where("word = 'plum'")
+    assert [r.running_count for r in running.orderBy("line_id", "position").collect()] == [1, 2, 3]
 
 
 def test_click_reduce_and_rolling(spark):
     got = {r.name: (r.total_data, r.last_timestamp) for r in clicks.reduce_by_key(click_df(spark, LONG)).collect()}
-    assert got == {"user1": (27, 100), "user2": (33, 100)}
+    assert got == {"ann": (15, 100), "bo": (32, 100)}
     rolled = clicks.rolling_reduce(click_df(spark, MIXED), block_rows=2).orderBy("seq").collect()
-    assert [r.running_total for r in rolled if r.name == "user1"] == [1, 3, 7]
-    assert [r.running_total for r in rolled if r.name == "user2"] == [3, 8]
+    assert [r.running_total for r in rolled if r.name == "ann"] == [6, 7, 15]
+    assert [r.running_total for r in rolled if r.name == "bo"] == [9, 11]
 
 
 def test_carries_and_doubling(spark):
     df = click_df(spark, SINGLE)
-    assert by_seq(clicks.odd_carry(df, block_rows=2), "output") == [1, 3, 3, 8, 5]
-    assert by_seq(clicks.doubling_aggregate(df), "result") == [2, 4, 6, 8, 10]
+    assert by_seq(clicks.odd_carry(df, block_rows=2), "output") == [4, 7, 9, 9, 16]
+    assert by_seq(clicks.doubling_aggregate(df), "result") == [8, 14, 4, 18, 0]
     # Negative odd values are not remembered; an even value first adds nothing.
     odd = click_df(spark, [("u", 2), ("u", -3), ("u", 4), ("u", 2147483647), ("u", 2)])
     assert by_seq(clicks.odd_carry(odd), "output") == [2, -3, 4, 2147483647, 2147483649]
@@ -69,14 +68,14 @@ def test_running_stats(spark):
 
 def test_threshold_split(spark):
     out = clicks.threshold_split(click_df(spark, SINGLE)).orderBy("seq").collect()
-    assert [r.data for r in out if r.branch == "main"] == [1, 2]
-    assert [r.data for r in out if r.branch == "side"] == [3, 4, 5]
+    assert [r.data for r in out if r.branch == "main"] == [2, 0]
+    assert [r.data for r in out if r.branch == "side"] == [4, 7, 9]
 
 
 def test_sliding_windows(spark):
     out = windows.window_click_sums(click_df(spark, MIXED)).collect()
     starts = {(r.name, r.window_start.second, r.total_data) for r in out}
-    assert starts == {(n, s, t) for n, t in (("user1", 7), ("user2", 8)) for s in (36, 38, 40)}
+    assert starts == {(n, s, t) for n, t in (("ann", 15), ("bo", 11)) for s in (36, 38, 40)}
 
 
 def test_alarms(spark):
@@ -91,9 +90,9 @@ def test_alarms(spark):
 
 
 def test_iterate_seeds(spark):
-    df = click_df(spark, [("s", 1), ("s", 10), ("s", 50), ("s", 150)])
+    df = click_df(spark, [("s", 95), ("s", 60), ("s", 99), ("s", 120)])
     out = clicks.iterate_below(df, chunk=7).collect()
-    assert len(out) == 240 and sum(r.value for r in out) == 13580 + 150
+    assert len(out) == 47 and sum(r.value for r in out) == 485 + 3180 + 99 + 120
     assert max(r.value for r in out if r.seq != 4) == 99
 
 
@@ -135,13 +134,12 @@ def test_api_documents(spark):
     assert odd[5].create_time == dt.datetime(2024, 1, 3, 10, 0) and not odd[7].is_object
 
 
-def test_knn_sample(spark):
-    train = ([(1, 2.0, 3.0)] + [(1, 2.1, 3.1)] * 6 + [(1, 2.2, 3.2)] + [(1, 2.3, 3.2)] * 2
-             + [(2, 200.1, 300.1), (2, 200.2, 300.2), (2, 200.3, 300.3)] + [(2, 200.4, 300.4)] * 2
-             + [(2, 200.6, 300.6), (3, 2.8, 3.2), (4, 300.0, 3.2), (5, 2.4, 3.2)] + [(5, 2.5, 3.2)] * 2)
-    rows = [(i, [x, y], float(label)) for i, (label, x, y) in enumerate(train)]
-    rows += [(100, [4.0, 4.1], None), (101, [300.0, 42.0], None), (102, None, None)]
+def test_knn_on_a_small_grid(spark):
+    rows = [(0, [0.0, 0.0], 7.0), (1, [0.0, 2.0], 7.0), (2, [2.0, 0.0], 7.0), (3, [5.0, 5.0], 9.0),
+            (4, [10.0, 0.0], 8.0), (5, [10.0, 1.0], 8.0), (6, [11.0, 0.0], 8.0),
+            (100, [1.0, 1.0], None), (101, [9.0, 0.0], None), (102, None, None), (103, [5.0, 2.0], None)]
     points = spark.createDataFrame(rows, "point_id BIGINT, features ARRAY<DOUBLE>, label DOUBLE")
     got = {r.point_id: r.predicted_label for r in
            knn.classify(knn.training_points(points), knn.query_points(points), 4).collect()}
-    assert got == {100: 5.0, 101: 2.0}
+    # Squared distances from (5, 2): 9 to the point labelled 9, 13 and 25 to two labelled 7, 26 to one labelled 8.
+    assert got == {100: 7.0, 101: 8.0, 103: 7.0}
