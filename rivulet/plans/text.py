@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import whitespace_tokens
 from rivulet.operators import lines, windows, words
+from rivulet.operators.callers import call_on_values
 from rivulet.session import ensure_utc
 from rivulet.sources.tables import read_table, table_path
 
@@ -70,6 +73,14 @@ def token_route_even_length(spark: SparkSession, folder: str) -> DataFrame:
     return lines.route_tokens(read_table(spark, folder, "text_lines"))
 
 
+def caller_line_functions(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of even length of the prefixed lines, by a map, a flat map and a filter in plain Python."""
+    return call_on_values(
+        read_table(spark, folder, "text_lines"), "value", "word STRING", mapper=lambda line: "demo" + line,
+        flat_mapper=lambda line: (found[0] for found in re.finditer(r"[^ \t\n\v\f\r]+", line)),
+        keep=lambda word: len(word) % 2 == 0, carry=["line_id"])
+
+
 def salted_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts through ten salted partial counts per word."""
     return words.salted_word_count(_tokens(spark, folder))
