@@ -15,28 +15,36 @@ from pyspark.sql import functions as F
 from rivulet.llm.rows import dealt, from_files, keep_rows, store, text_or_empty, with_address
 
 
+_FACTS = ["digest", "keep_id", "group_size", "keep_row", "batch"]
+
+
 class DigestIndex:
     """A catalog table with one row per distinct text seen so far.
 
-    Columns: ``digest`` (SHA-256), ``keep_id`` (id of the document that stands for the text)
-    and ``group_size`` (its copies in the batch that brought it). ``buckets`` is fixed when the
-    table is made; Spark refuses an append with another number.
+    Columns: ``digest`` (SHA-256), ``keep_id`` (id of the document that stands for the text),
+    ``group_size`` (its copies in the batch that brought it), ``keep_row`` (place of that document in its
+    files) and ``batch`` (a name for the batch). ``buckets`` is fixed when the table is made; Spark refuses
+    an append with another number.
     """
 
     def __init__(self, spark: SparkSession, table: str, buckets: int = 64):
         self.spark, self.table, self.buckets = spark, table, buckets
 
-    def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.table)
+    def create(self, groups: DataFrame) -> None:
+        """Make an empty table for rows like ``groups``, unless there is one."""
+        if not self.spark.catalog.tableExists(self.table):
+            self.append(self.spark.createDataFrame([], groups.select(_FACTS).schema))
 
     def unseen(self, groups: DataFrame) -> DataFrame:
         """The rows of ``groups`` (one per digest) whose digest the index lacks."""
-        if not self.exists():
-            return groups
         return groups.join(self.spark.table(self.table).hint("merge"), "digest", "left_anti")
 
+    def facts(self, groups: DataFrame) -> DataFrame:
+        """What the index holds about the digests of ``groups``."""
+        return self.spark.table(self.table).join(groups.select("digest").hint("merge"), "digest", "left_semi")
+
     def append(self, groups: DataFrame) -> None:
-        (groups.select("digest", "keep_id", "group_size").repartition(self.buckets, "digest")
+        (groups.select(_FACTS).repartition(self.buckets, "digest")
          .write.format("parquet").mode("append").bucketBy(self.buckets, "digest").sortBy("digest")
          .saveAsTable(self.table))
 
@@ -58,22 +66,19 @@ def dedup(docs: DataFrame, index: DigestIndex) -> DataFrame:
         "digests")
     groups = digests.groupBy("digest").agg(
         F.max(F.struct("doc_id", "_row")).alias("last"), F.count("*").alias("group_size"))
-    groups = groups.select("digest", F.col("last.doc_id").alias("keep_id"), "group_size",
-                           F.col("last._row").alias("keep_row"))
-    fresh = store(index.unseen(groups), "unseen")
-    earlier = None
-    if index.exists():
-        earlier = index.spark.table(index.table).join(groups.select("digest"), "digest", "left_semi")
-        earlier = store(earlier.withColumn("keep_row", F.lit(None).cast(fresh.schema["keep_row"].dataType)), "seen")
-    index.append(fresh)
-    facts = dealt(fresh if earlier is None else fresh.unionByName(earlier))
+    batch = uuid.uuid4().hex
+    groups = store(groups.select("digest", F.col("last.doc_id").alias("keep_id"), "group_size",
+                                 F.col("last._row").alias("keep_row"), F.lit(batch).alias("batch")), "groups")
+    index.create(groups)
+    index.append(index.unseen(groups))
+    facts = dealt(index.facts(groups))
     return digests.join(facts.hint("merge"), "digest").select(
         "_row", "doc_id", "keep_id", "group_size",
-        F.coalesce(F.col("_row") == F.col("keep_row"), F.lit(False)).alias("kept"), "digest")
+        ((F.col("batch") == batch) & (F.col("_row") == F.col("keep_row"))).alias("kept"), "digest")
 
 
 def new_index(spark: SparkSession) -> DigestIndex:
-    """An empty index under a name of its own."""
+    """An index without any text, under a name of its own."""
     return DigestIndex(spark, f"text_digests_{uuid.uuid4().hex}",
                        int(spark.conf.get("spark.sql.shuffle.partitions")))
 

@@ -44,6 +44,22 @@ def test_index_is_bucketed_and_read_without_a_shuffle(spark):
     assert "Exchange" not in plan and "Bucketed: true" in plan
 
 
+def test_new_texts_are_found_by_a_merge_anti_join(spark):
+    index = exact_dedup.new_index(spark)
+    docs = spark.createDataFrame([(i, str(i)) for i in range(50)], "doc_id bigint, text string")
+    assert exact_dedup.dedup(docs, index).where("kept").count() == 50
+    again = exact_dedup.dedup(docs, index)
+    assert again.where("kept").isEmpty() and again.where("keep_id = doc_id").count() == 50
+    plan = index.unseen(index.spark.table(index.table))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "LeftAnti" in plan
+
+
+def test_same_files_twice_keep_nothing_new(spark, data_root):
+    docs, index = spark.read.parquet(os.path.join(data_root, "odd", "documents.parquet")), exact_dedup.new_index(spark)
+    assert not exact_dedup.dedup(docs, index).where("kept").isEmpty()
+    assert exact_dedup.dedup(docs, index).where("kept").isEmpty()
+
+
 def test_empty_table(spark):
     assert exact_dedup.dedup(docs_frame(spark, []), exact_dedup.new_index(spark)).count() == 0
 
