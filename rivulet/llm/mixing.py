@@ -1,14 +1,14 @@
 """Mixing the sources of a corpus to target weights by balanced (cube) sampling.
 
-Every document starts with the same fraction of being taken as its source. Fractions then move
-to 0 or 1 one document at a time, while the others shift so that the expected numbers of words
-and of documents stay as they were.
+Every document of a source starts with the same fraction of being taken. Fractions then move to 0 or 1,
+at least one with each step, while the expected numbers of words and of documents stay as they were.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,32 +53,58 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
                           F.least("most", F.lit(level) * F.col("weight")).alias("target"))
 
 
+def _direction(size: np.ndarray) -> np.ndarray | None:
+    """Raise the first fraction and shift all others so that the expected count and words stay.
+
+    The words alone are kept where one document is so long that the others can hardly make up for both.
+    None if not even that can be done.
+    """
+    first = np.zeros(len(size))
+    first[0] = 1
+    apart = size - size.mean()
+    spread = apart @ apart
+    both = first - 1 / len(size) - (apart * (apart[0] / spread) if spread else 0)
+    if both[0] > 0.1:
+        return both
+    words = first - size * (size[0] / max(size @ size, 1))
+    return words if words[0] > 1e-9 else None
+
+
 def balanced(sizes: list[int], draws: list[float], fraction: float) -> list[int]:
-    """Pick documents (1 or 0 each), each with probability near ``fraction``.
+    """Pick documents (1 or 0 each), each with probability ``fraction``.
 
-    ``sizes`` must fall. The fractions of the open documents are always ``a + b * size`` with
-    the ``a`` and ``b`` that keep the expected count and words; deciding one document moves the
-    rest within that plane. A choice that the rest could not make up for is not made. The
-    smallest documents land the sum on its target.
+    ``sizes`` must fall. Each step moves the fractions of all open documents up or down along one
+    direction, until the first of them reaches 0 or 1; the chances of the two ways keep every document's
+    expected fraction. The few documents left open then land as near to the wanted words as they can, and
+    where they are too long for that, single settled documents change over.
     """
-    count, words, squares = len(sizes), float(sum(sizes)), float(sum(s * s for s in sizes))
-    want, want_words = fraction * count, fraction * words
-    picks = []
-    for size, draw in zip(sizes, draws, strict=True):
-        rest = words - size
-        if count <= LANDING:
-            take = want_words > size / 2 if size else want >= 0.5
-        else:
-            spread = count * squares - words * words
-            slope = (count * want_words - words * want) / spread if spread > 1e-9 * count * squares else 0.0
-            take = draw < (want - slope * words) / count + slope * size
-            if take and size > want_words or not take and want_words > rest:
-                take = want_words > size / 2
-        picks.append(int(take))
-        count, words, squares = count - 1, rest, squares - float(size) * size
-        if take:
-            want, want_words = want - 1, want_words - size
-    return picks
+    size, chance, place = np.array(sizes, float), np.full(len(sizes), float(fraction)), np.arange(len(sizes))
+    picks = np.zeros(len(sizes), dtype=int)
+    every, wanted = size, fraction * size.sum()
+    for draw in draws:
+        settled = (chance < 1e-9) | (chance > 1 - 1e-9)
+        picks[place[settled]] = chance[settled] > 0.5
+        size, chance, place = size[~settled], chance[~settled], place[~settled]
+        move = _direction(size) if len(size) > LANDING else None
+        if move is None:
+            break
+        rising, falling = np.maximum(move, 1e-300), np.maximum(-move, 1e-300)
+        up = np.minimum((1 - chance) / rising, chance / falling).min()
+        down = np.minimum(chance / rising, (1 - chance) / falling).min()
+        chance = chance + move * (up if draw * (up + down) < down else -down)
+    for at in range(0, len(place), LANDING):
+        some = size[at:at + LANDING]
+        choices = np.arange(1 << len(some))[:, None] >> np.arange(len(some)) & 1
+        missing = wanted - picks @ every - size[at + LANDING:] @ chance[at + LANDING:]
+        off = np.abs(choices @ some - missing) + 1e-3 * np.abs(choices.sum(axis=1) - chance[at:at + LANDING].sum())
+        picks[place[at:at + LANDING]] = choices[off.argmin()]
+    while len(place):
+        missing = wanted - picks @ every
+        after = np.abs(missing - (1 - 2 * picks) * every)
+        if after.min() >= abs(missing) - 0.5:
+            break
+        picks[after.argmin()] ^= 1
+    return picks.tolist()
 
 
 def _taken(block: pd.DataFrame) -> pd.DataFrame:

@@ -63,6 +63,15 @@ def test_balancing_keeps_words_and_is_fair():
     assert 0.25 < sum(picked[20:500]) / 200 / 480 < 0.35
 
 
+def test_very_long_documents_are_taken_as_often_as_others():
+    import random
+    rng = random.Random(7)
+    sizes = [20_000, 19_000] + sorted((rng.randint(50, 150) for _ in range(1500)), reverse=True)
+    runs = [mixing.balanced(sizes, [rng.random() for _ in sizes], 0.3) for _ in range(300)]
+    assert all(0.2 < sum(picks[i] for picks in runs) / 300 < 0.4 for i in (0, 1))
+    assert all(abs(sum(s * p for s, p in zip(sizes, picks)) - 0.3 * sum(sizes)) <= 75 for picks in runs)
+
+
 def test_mix_repeats_whole_rows(spark):
     docs = docs_frame(spark)
     out = mixing.mixed(docs)
