@@ -23,7 +23,7 @@ from rivulet.llm.rows import dealt, from_files, store, with_address
 from rivulet.session import ship_package
 
 COSINE = 0.93
-BANDS = 10  # pairs of rotations; two vectors at the threshold miss each other in all with probability about 0.01
+MISSED = 0.03  # share of pairs at the threshold that may miss each other in all bands
 SPREADS = 4.0  # standard deviations that an estimate may be off
 BLOCK = 1024  # vectors of a large bucket compared at once with as many others
 TOGETHER = 512  # vectors of small buckets handled at once
@@ -36,6 +36,24 @@ def rotations(size: int, count: int) -> np.ndarray:
     return np.linalg.qr(drawn)[0]
 
 
+@lru_cache(maxsize=8)
+def band_count(size: int) -> int:
+    """How many pairs of rotations vectors with ``size`` components need to keep to ``MISSED``.
+
+    Rotated vectors look like normal draws, so drawn pairs tell how often two at the threshold share a corner.
+    """
+    rng = np.random.default_rng(size)
+    met = 0
+    for _ in range(20):
+        one, other = rng.standard_normal((2, 1000, size))
+        other = COSINE * one + np.sqrt(1 - COSINE**2) * other
+        axis = np.abs(one).argmax(axis=1)
+        at = np.arange(len(one)), axis
+        met += ((np.abs(other).argmax(axis=1) == axis) & (one[at] * other[at] > 0)).sum()
+    both = (met / 20_000) ** 2
+    return 1 if both >= 1 else int(np.ceil(np.log(MISSED) / np.log1p(-both)))
+
+
 def unit(vector: np.ndarray | None) -> np.ndarray | None:
     """``vector`` at length 1 in double precision; none if it is null, zero or not all finite."""
     if vector is None:
@@ -52,7 +70,7 @@ def band_keys(units: np.ndarray) -> np.ndarray:
     """One number per row and band: the corners that two rotations of the vector point to."""
     size = units.shape[1]
     keys = []
-    for turn in rotations(size, 2 * BANDS):
+    for turn in rotations(size, 2 * band_count(size) + 1)[:-1]:
         turned = units @ turn
         axis = np.abs(turned).argmax(axis=1)
         keys.append(2 * axis + (turned[np.arange(len(units)), axis] > 0))
@@ -64,7 +82,7 @@ def codes(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Binary codes of unit vectors (1 or -1 over the root of the size), their correction factors
     (the code's inner product with its own vector), and the rotated vectors."""
     size = units.shape[1]
-    turned = units @ rotations(size, 2 * BANDS + 1)[-1]
+    turned = units @ rotations(size, 2 * band_count(size) + 1)[-1]
     signs = np.where(turned >= 0, 1.0, -1.0) / np.sqrt(size)
     return signs, np.einsum("ij,ij->i", signs, turned), turned
 
@@ -85,15 +103,16 @@ def close_pairs(one: np.ndarray, other: np.ndarray, met: np.ndarray | bool = Tru
 
 def _prepared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        digests, values, bands = [], [], []
+        digests, values, bands, sizes = [], [], [None] * len(batch), {}
         for vector, label in zip(batch.column("embedding").to_pylist(), batch.column("label").to_pylist(), strict=True):
             found = None if label is None or vector is None or None in vector else unit(vector)
-            if found is None:
-                digests.append(None), values.append(None), bands.append(None)
-                continue
-            digests.append(hashlib.blake2b(found.tobytes(), digest_size=16, key=str(label).encode()).digest())
+            if found is not None:
+                sizes.setdefault(len(found), []).append(len(values))
+            digests.append(None if found is None else hashlib.blake2b(found.tobytes(), digest_size=16, key=str(label).encode()).digest())
             values.append(found)
-            bands.append(band_keys(found[None])[0])
+        for places in sizes.values():  # vectors of one length are rotated together
+            for place, keys in zip(places, band_keys(np.stack([values[i] for i in places])), strict=True):
+                bands[place] = keys
         yield pa.RecordBatch.from_arrays(
             [batch.column("_row"), batch.column("vec_id"), batch.column("label").cast(pa.int64()), pa.array(digests, pa.binary()),
              pa.array(values, pa.list_(pa.float64())), pa.array(bands, pa.list_(pa.int64()))],

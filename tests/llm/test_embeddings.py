@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pytest
 
 from rivulet.llm import embeddings
 
@@ -50,11 +51,12 @@ def test_links_match_all_pairs(spark, monkeypatch):
     assert sum(n for n, _ in found.values()) >= 0.97 * sum(n for n, _ in want.values()) > 1000
 
 
-def test_recall_at_the_threshold():
+@pytest.mark.parametrize("size", [64, 384, 768])
+def test_recall_at_the_threshold(size):
     rng = np.random.default_rng(5)
-    one = rng.standard_normal((4000, 64))
+    one = rng.standard_normal((4000, size))
     one /= np.linalg.norm(one, axis=1, keepdims=True)
-    other = rng.standard_normal((4000, 64))
+    other = rng.standard_normal((4000, size))
     other -= one * np.einsum("ij,ij->i", one, other)[:, None]
     other /= np.linalg.norm(other, axis=1, keepdims=True)
     near = 0.93 * one + np.sqrt(1 - 0.93**2) * other
