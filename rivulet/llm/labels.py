@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.rows import store
+from rivulet.llm.rows import from_files, store, with_address
 
 _SLOTS = 1 << 40
 
@@ -26,10 +26,13 @@ def training_texts(docs: DataFrame, labels: DataFrame, column: str, learn: Colum
     """
     chosen = store(labels.where(learn & F.col(column).isin(0, 1)).groupBy("doc_id").agg(F.max(column).cast("double").alias("label"))
                    .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most), "labels")
-    known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left" if unlabelled else "inner")
+    known = docs.select("doc_id", "text")
+    if unlabelled:  # rows with one id are drawn apart
+        known = with_address(from_files(docs).select("doc_id", "text"))
+    known = known.join(F.broadcast(chosen), "doc_id", "left" if unlabelled else "inner")
     if unlabelled:
         share = int(_SLOTS * min(1.0, unlabelled / max(docs.count(), 1)))
-        drawn = F.pmod(F.xxhash64("doc_id", F.lit("unlabelled")), F.lit(_SLOTS)) < share
+        drawn = F.pmod(F.xxhash64("doc_id", "_row.index"), F.lit(_SLOTS)) < share
         both = F.array_compact(F.array(F.when(F.col("label").isNotNull(), F.struct("label")),
                                        F.when(drawn, F.struct(F.lit(None).cast("double").alias("label")))))
         known = known.select("doc_id", "text", F.explode(both).alias("as")).select("doc_id", "text", "as.label")

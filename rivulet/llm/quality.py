@@ -3,7 +3,8 @@
 The classifier minimises the non-negative unbiased risk: unlabelled texts count as bad, and the
 good ones among them are taken out again by what the trusted texts say, given the share of good
 texts. The part of the risk that stands for bad texts is kept from falling below zero, where
-it would only fit the sample.
+it would only fit the sample. The share of good texts is itself estimated from both kinds, so no bad
+text has to be labelled.
 """
 
 from __future__ import annotations
@@ -83,9 +84,26 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, share: float) -> QualityModel:
     return model
 
 
+def good_share(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among the unlabelled ones.
+
+    A first model ranks texts after half of both kinds. Above any score, the unlabelled texts of the other
+    half hold at least the share times the good ones found there. The tightest such bound, with room for
+    chance in small samples, is where hardly any bad text is left.
+    """
+    if len(good) < 4 or len(unlabelled) < 4:
+        return 0.5
+    model = fit(good[::2], unlabelled[::2], 0.5)
+    trusted, mixed = np.sort(model.raw(good[1::2])), np.sort(model.raw(unlabelled[1::2]))
+    above = 1 - np.arange(len(trusted)) / len(trusted)
+    ratio = (1 - np.searchsorted(mixed, trusted) / len(mixed)) / above
+    doubt = (np.sqrt(1 / len(trusted)) + np.sqrt(1 / len(mixed))) / above
+    return float(np.clip(ratio[(ratio + doubt).argmin()], 0.01, 0.99))
+
+
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel | None:
-    """Learn from at most ``sample`` labels outside the held-out fold and as many unlabelled
-    documents. The share of good texts is estimated from the labels. None without good texts."""
+    """Learn from the good ones of at most ``sample`` labels outside the held-out fold and from as many
+    unlabelled documents. None without good texts."""
     ship_package(docs.sparkSession)
     learn = fold(FOLDS) != HELD_OUT
     texts = training_texts(docs, labels, "quality", learn, sample, unlabelled=sample)
@@ -93,8 +111,9 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMo
     if not (rows["label"] == 1).any() or not rows["label"].isna().any():
         return None
     of = lambda kind: np.stack(rows["features"][kind].to_list())
-    share = float((rows["label"].dropna() == 1).mean())
-    return fit(of(rows["label"] == 1), of(rows["label"].isna()), min(share, 0.99))
+    rows = rows.sample(frac=1, random_state=1)
+    good, unlabelled = of(rows["label"] == 1), of(rows["label"].isna())
+    return fit(good, unlabelled, good_share(good, unlabelled))
 
 
 def quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
