@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.components import components
 from rivulet.llm.rows import dealt, from_files, keep_rows, store, with_address
-from rivulet.llm.words import labelled, mix, shingles, word_hashes
+from rivulet.llm.words import labelled, mix, shingles, spaced, word_hashes
 from rivulet.session import cut_lineage, ship_package
 
 SIMILARITY = 0.8
@@ -87,7 +87,7 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
 
 
 def _grams(text: bytes | None) -> np.ndarray:
-    return labelled(shingles(word_hashes(text)))
+    return labelled(shingles(word_hashes(spaced(text))))
 
 
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +95,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digests, sketches = [], []
         for value in batch.column("text").cast(pa.binary()):
             text = value.as_py() or b""
-            words = word_hashes(text)
+            words = word_hashes(spaced(text))
             digests.append(hashlib.blake2b(words.tobytes() if len(words) else b"-" + text, digest_size=16).digest())
             sketches.append(sketch(labelled(shingles(words))))
         yield pa.RecordBatch.from_arrays(

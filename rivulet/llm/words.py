@@ -6,6 +6,7 @@ case.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -57,6 +58,21 @@ def _hash_window(data: np.ndarray, first: int | None) -> np.ndarray:
     return mix(sums * down[starts])
 
 
+# UTF-8 bytes of marks outside ASCII: Latin-1 signs, typographic marks, CJK and full-width punctuation.
+_MARKS = (rb"\xc2[\x80-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf]|\xe2[\x80\x81][\x80-\xbf]|\xe3\x80[\x80-\xbf]"
+          rb"|\xef\xbc[\x81-\x8f\x9a-\xa0]|\xef\xbd[\x9b-\xa5]")
+# The same for characters of scripts without spaces: Thai and Lao, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = rb"\xe0[\xb8-\xbb][\x80-\xbf]|\xe1[\x80-\x82\x9e\x9f][\x80-\xbf]|[\xe3-\xe9][\x80-\xbf]{2}|\xf0[\xa0-\xb3][\x80-\xbf]{2}"
+_FIRST = re.compile(rb"[\xc2\xe0-\xf0]")
+_APART = re.compile(rb"(?:" + _MARKS + rb")|(" + _UNSPACED + rb")")
+
+
+def spaced(text: bytes | None) -> bytes:
+    """A UTF-8 text with marks outside ASCII as spaces, and spaces around each character of scripts that have none."""
+    text = text or b""
+    return text if _FIRST.search(text) is None else _APART.sub(lambda found: b" " + found[1] + b" " if found[1] else b" ", text)
+
+
 def word_hashes(text: bytes | None, first: int | None = None) -> np.ndarray:
     """One 64-bit hash per word of a UTF-8 text, in order; with ``first``, of only so many bytes
     of each word. A run of over ``WINDOW`` word bytes counts as several words."""

@@ -1,4 +1,5 @@
 import os
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -7,11 +8,11 @@ from tables import docs_frame, odd_docs, words
 
 from rivulet.llm import near_dedup
 from rivulet.llm.components import components
-from rivulet.llm.words import labelled, shingles, word_hashes
+from rivulet.llm.words import labelled, shingles, spaced, word_hashes
 
 
 def grams(text):
-    return labelled(shingles(word_hashes((text or "").encode())))
+    return labelled(shingles(word_hashes(spaced((text or "").encode()))))
 
 
 def test_words_are_runs_without_case():
@@ -96,3 +97,15 @@ def test_links_within_a_family_of_templated_texts(spark):
     assert near_dedup.similarity(texts[0], texts[2]) < 0.8
     found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert {r.doc_id: r.keep_id for r in found} == {i: i // 2 * 2 for i in texts}
+
+
+def test_near_copies_in_scripts_without_spaces_and_with_typographic_marks(spark):
+    rng = random.Random(8)
+    rows = []
+    for number, (first, last) in enumerate([(0x4E00, 0x9FA0), (0x3041, 0x3096), (0x0E01, 0x0E2E)]):
+        text = "".join(chr(rng.randint(first, last)) for _ in range(1000))
+        rows += [(10 * number, text), (10 * number + 1, text[:500] + chr(first) + text[501:])]
+    french = " ".join(f"l'{w}" if i % 9 == 0 else w for i, w in enumerate(words(200, 9)))
+    rows += [(30, french), (31, "«\u00a0" + french.replace("'", "\u2019") + "\u00a0»\u2026")]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert found.where("kept").count() == len(rows) // 2
