@@ -151,6 +151,8 @@ class PolledCopy:
         upper = cursor if upper is None else int(upper)
         polled = poll(source, cursor, self.lookback, self.ts).where(F.col(self.ts) <= F.lit(upper)).select(*self.columns)
         new = missing_rows(polled, self.target(up_to_batch=last), self.key)
+        if upper == cursor and new.isEmpty():
+            return cursor
         new.write.mode("overwrite").parquet(f"{self.target_path}/batch_id={batch_id}")
         # Only ids the target lacked were written; the cursor moves after the write commits.
         self._save(batch_id, upper)
