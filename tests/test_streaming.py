@@ -197,3 +197,11 @@ def test_word_count_stream_resumes_without_counting_a_line_twice(spark, tmp_path
                                            max_files_per_trigger=1)
     got = {r["word"]: r["count"] for r in counts.collect()}
     assert got == {"a": 4, "b": 4, "": 2, "c": 1}
+
+
+def test_records_of_one_file_reach_callbacks_in_several_tasks(spark, tmp_path):
+    clicks = spark.range(1000).selectExpr("id AS seq", "'a' AS name", "1 AS data", "0L AS timestamp", "timestamp_seconds(id) AS event_time")
+    clicks.coalesce(1).write.parquet(f"{tmp_path}/input")
+    jobs.run_record_callback(spark, f"{tmp_path}/input", f"{tmp_path}/checkpoint", lambda: jobs.JsonLinesCallback(f"{tmp_path}/out"))
+    files = [f.read_text().splitlines() for f in (tmp_path / "out").glob("part-*.json")]
+    assert sum(map(len, files)) == 1000 and max(map(len, files)) < 600
