@@ -9,96 +9,102 @@ column; across micro-batches they rely on the order in which the source reads it
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import Any
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+from pyspark.sql.types import StructType
 
 from rivulet.session import ship_package
 
+CHUNK = 1 << 16  # rows of a key that are packed together
+
 
 class InOrder(StatefulProcessor):
     """Applies each key's rows in order, however they arrive, once the watermark has passed them.
 
-    Rows are tuples of ``columns`` that start with their place in time, in units of
-    ``1 / per_ms`` milliseconds. They wait in pages of ``page`` units, one state value each, so a
-    micro-batch rewrites only the pages it adds to, and no value grows with a key's rows. What is
-    remembered between rows is one small ``memory`` value per key.
+    Rows are packed as arrays of the types in ``columns``. The first column is their place in time, in units
+    of ``1 / per_ms`` milliseconds, and the second one orders rows of one place. What is remembered
+    between rows is one small ``memory`` value per key. The rows that still wait are packed beside it,
+    with the key's only timer, so a micro-batch takes a few calls of the state store for each of its
+    keys, however many rows they have.
     """
 
-    columns: str
+    columns: dict[str, type]
     memory: str
     output: str
-    page: int
     per_ms: int = 1
+    row: Row
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.waiting = handle.getMapState("waiting", "page BIGINT", f"rows ARRAY<STRUCT<{self.columns}>>")
-        self.remembered = handle.getValueState("remembered", self.memory)
+        self.kept = handle.getValueState("kept", f"{self.memory}, wake BIGINT, waiting BINARY")
 
-    def apply(self, key: Any, rows: Iterable[tuple], memory: tuple | None, watermark: int) -> tuple[list[tuple], tuple | None]:
-        """Outputs of the next ``rows`` of a key, in order, and what to remember of them."""
+    def apply(self, key: Any, rows: list[np.ndarray], memory: tuple | None, watermark: int) -> tuple[Iterable[tuple], tuple]:
+        """Outputs of the next ``rows`` of a key, in order and by column, and what to remember of them."""
         raise NotImplementedError
 
-    def wake_at(self, memory: tuple | None) -> int | None:
+    def wake_at(self, memory: tuple) -> int | None:
         """When to look at the key again even without rows."""
         return None
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        names = [c.split()[0].rstrip(":") for c in self.columns.split(", ")]
-        for frame in rows:
-            frame = frame[frame[names[0]].notna()]
-            for page, part in frame.groupby(frame[names[0]].astype("int64") // self.page):
-                known = self._page(int(page)) if self.waiting.containsKey((int(page),)) else []
-                added = [tuple(None if pd.isna(v) else v for v in row) for row in part[names].astype(object).itertuples(index=False)]
-                self.waiting.updateValue((int(page),), (known + added,))
-                self._wake(int(part[names[0]].min()))
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        watermark = timerValues.getCurrentWatermarkInMs() * self.per_ms
-        memory = self.remembered.get() if self.remembered.exists() else None
-        pages, following = sorted(k[0] for k in self.waiting.keys()), None
-        outputs: list[tuple] = []
-        for page in pages:
-            if page * self.page > watermark:
-                following = page * self.page
-                break
-            rows = sorted(self._page(page), key=lambda r: r[:2])
-            later = [r for r in rows if r[0] > watermark]
-            found, memory = self.apply(key, rows[:len(rows) - len(later)], memory, watermark)
-            outputs += found
-            if later:
-                self.waiting.updateValue((page,), (later,))
-                following = later[0][0]
-                break
-            self.waiting.removeKey((page,))
-        found, memory = self.apply(key, (), memory, watermark)
-        outputs += found
-        if memory is not None:
-            self.remembered.update(memory)
-        for moment in (following, self.wake_at(memory)):
-            if moment is not None:
-                self._wake(moment)
-        if outputs:
-            yield pd.DataFrame(outputs, columns=[c.split()[0] for c in self.output.split(", ")])
-
-    def _page(self, page: int) -> list[tuple]:
-        return [tuple(row) for row in self.waiting.getValue((page,))[0]]
-
-    def _wake(self, moment: int) -> None:
-        # Rounded up: a timer must lie after the watermark, as the one being handled is deleted afterwards.
-        self.handle.registerTimer(-(-moment // self.per_ms))
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        parts = []
+        while chunk := list(islice(rows, CHUNK)):
+            fields = chunk[0].__fields__
+            first = fields.index(next(iter(self.columns)))
+            if chunk := [row for row in chunk if row[first] is not None]:
+                values = [*zip(*chunk, strict=True)]
+                parts.append([np.array(values[fields.index(name)], dtype=kind) for name, kind in self.columns.items()])
+        yield from self._advance(key, parts, timerValues)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        yield from self._advance(key, [], timerValues, expiredTimerInfo.getExpiryTimeInMs())
+
+    def _advance(self, key: Any, parts: list[list[np.ndarray]], timer_values, expired: int | None = None) -> Iterator[Row]:
+        watermark = timer_values.getCurrentWatermarkInMs() * self.per_ms
+        *memory, wake, waiting = self.kept.get() or (None, None)
+        if waiting is not None:
+            parts = [pickle.loads(waiting), *parts]
+        if not parts and not memory:
+            return
+        following = []
+        if parts:
+            rows = [np.concatenate(column) for column in zip(*parts, strict=True)]
+            order = np.lexsort((rows[1], rows[0]))
+            rows = [column[order] for column in rows]
+            settled = int(np.searchsorted(rows[0], watermark, side="right"))
+            later = [column[settled:] for column in rows]
+            rows = [column[:settled] for column in rows]
+            waiting = pickle.dumps(later) if len(later[0]) else None
+            following = [int(place) for place in later[0][:1]]
+        else:
+            rows = [np.empty(0, kind) for kind in self.columns.values()]
+        found, remembered = self.apply(key, rows, tuple(memory) or None, watermark)
+        moments = [*following, *(m for m in [self.wake_at(remembered)] if m is not None)]
+        # Rounded up: a timer must lie after the watermark.
+        due = -(-min(moments) // self.per_ms) if moments else None
+        if due != wake:
+            if wake is not None and wake != expired:  # one that has run out is deleted by Spark
+                self.handle.deleteTimer(wake)
+            if due is not None:
+                self.handle.registerTimer(due)
+        self.kept.update((*remembered, due, waiting))
+        for output in found:
+            yield self.row(*output)
 
 
 def _in_order(rows: DataFrame, key: str, processor: InOrder) -> DataFrame:
     ship_package(rows.sparkSession)
-    return rows.groupBy(key).transformWithStateInPandas(processor, processor.output, "Append", "EventTime")
+    processor.row = Row(*StructType.fromDDL(processor.output).names)
+    return rows.groupBy(key).transformWithState(processor, processor.output, "Append", "EventTime")
 
 
 ALARM_OUTPUT = "name STRING, alarm_time TIMESTAMP"
@@ -107,31 +113,33 @@ ALARM_OUTPUT = "name STRING, alarm_time TIMESTAMP"
 class RisingAlarms(InOrder):
     """An alarm ``delay_us`` after values start rising, unless a fall comes first."""
 
-    columns = "t: BIGINT, seq: BIGINT, v: BIGINT"
+    columns = {"t": np.int64, "seq": np.int64, "v": np.int64}
     memory = "prev BIGINT, rising BOOLEAN, pending BIGINT"
-    output = ALARM_OUTPUT
-    page = 60_000_000
+    output = "name STRING, moment BIGINT"
     per_ms = 1000
 
     def __init__(self, delay_us: int):
         self.delay_us = delay_us
 
     def apply(self, key, rows, memory, watermark):
+        t, _, v = rows
         prev, rising, pending = memory or (0, False, None)
-        fired = []
-        for t, _, v in rows:
-            if pending is not None and t > pending:
-                fired.append(pending)
-                pending = None
-            if v < prev:
-                pending, rising = None, False
-            elif v > prev and not rising:
-                pending, rising = t + self.delay_us, True
-            prev = v
-        if not rows and pending is not None and pending <= watermark:
-            fired.append(pending)
-            pending = None
-        return [(key[0], pd.Timestamp(t, unit="us")) for t in fired], (prev, rising, pending)
+        before = np.append(prev, v)[:-1]
+        fall = v < before
+        up = np.flatnonzero(v > before)
+        # Each fall starts a new run; run 0 is the one that was still open.
+        runs, first = np.unique(np.cumsum(fall)[up], return_index=True)
+        due = t[up[first]] + self.delay_us
+        if rising:
+            runs, due = runs[runs > 0], due[runs > 0]
+            if pending is not None:
+                runs, due = np.append(0, runs), np.append(pending, due)
+        ends = np.append(t[fall], watermark + 1)
+        fired = due[due < ends[runs]]
+        last = len(ends) - 1
+        risen = bool(len(runs) and runs[-1] == last)
+        pending = int(due[-1]) if risen and due[-1] > watermark else None
+        return ((key[0], moment) for moment in fired.tolist()), (int(v[-1]) if len(v) else prev, risen or (rising and last == 0), pending)
 
     def wake_at(self, memory):
         return memory[2]
@@ -147,7 +155,8 @@ def rising_alarm_stream(clicks: DataFrame, delay_seconds: float = 1.0, max_laten
     prepared = clicks.withWatermark("event_time", max_lateness).select(
         "name", "event_time", F.when(F.col("seq").isNotNull(), F.unix_micros("event_time")).alias("t"), "seq",
         F.col("data").cast("long").alias("v"))
-    return _in_order(prepared, "name", RisingAlarms(int(delay_seconds * 1_000_000)))
+    alarms = _in_order(prepared, "name", RisingAlarms(int(delay_seconds * 1_000_000)))
+    return alarms.select("name", F.timestamp_micros("moment").alias("alarm_time"))
 
 
 ENRICH_STATE = "seq BIGINT, age STRING, city STRING"
@@ -161,27 +170,32 @@ class AsofEnrichment(InOrder):
     its channel as ``late``.
     """
 
-    columns = "seq: BIGINT, channel: STRING, name: STRING, age: STRING, city: STRING"
+    columns = {"seq": np.int64, "main": bool, "name": object, "age": object, "city": object}
     memory = "age STRING, city STRING"
     output = ENRICH_OUTPUT + ", late STRING"
-    page = 4096
 
     def handleInputRows(self, key, rows, timerValues):
-        watermark = timerValues.getCurrentWatermarkInMs()
-        for frame in rows:
-            behind = (frame["seq"] <= watermark) & (watermark > 0)  # 0: nothing has been read before
-            yield from super().handleInputRows(key, iter([frame[~behind]]), timerValues)
-            if behind.any():
-                yield frame[behind].rename(columns={"channel": "late"})[["seq", "id", "name", "age", "city", "late"]]
+        watermark, late = timerValues.getCurrentWatermarkInMs(), []
+
+        def timely() -> Iterator[Row]:
+            for row in rows:
+                if 0 < watermark >= row.seq:  # 0: nothing has been read before
+                    late.append(row)
+                else:
+                    yield row
+
+        yield from super().handleInputRows(key, timely(), timerValues)
+        for row in late:
+            yield self.row(row.seq, key[0], row.name, row.age, row.city, row.channel)
 
     def apply(self, key, rows, memory, watermark):
-        out = []
-        for seq, channel, name, age, city in rows:
-            if channel == "dim":
-                memory = (age, city)
-            else:
-                out.append((seq, key[0], name, *(memory or (None, None)), None))
-        return out, memory
+        seq, main, name, *known = rows
+        memory = memory or (None, None)
+        # The place of the latest dimension line so far; 0 is the remembered one.
+        latest = np.maximum.accumulate(np.append(0, np.where(main, 0, np.arange(len(seq)) + 1)))
+        age, city = (np.append(np.array([old], dtype=object), column)[latest] for old, column in zip(memory, known, strict=True))
+        lines = zip(seq[main].tolist(), name[main], age[1:][main], city[1:][main], strict=True)
+        return ((at, key[0], *line, None) for at, *line in lines), (age[-1], city[-1])
 
 
 def with_position_clock(lines: DataFrame, disorder: int = 0) -> DataFrame:
@@ -199,7 +213,8 @@ def asof_enrich_stream(parsed_lines: DataFrame) -> DataFrame:
     channel that arrive behind the watermark come out with their channel as ``late``.
     """
     # Without the clock's column, as Spark would silently drop late rows by it.
-    return _in_order(parsed_lines.select("seq", "channel", "id", "name", "age", "city"), "id", AsofEnrichment())
+    lines = parsed_lines.select("seq", "channel", (F.col("channel") != "dim").alias("main"), "id", "name", "age", "city")
+    return _in_order(lines, "id", AsofEnrichment())
 
 
 CURRENT_OUTPUT = "seq BIGINT, id STRING, name STRING, age STRING, city STRING"
