@@ -14,6 +14,8 @@ from rivulet.operators.scan import order_block, running_aggregates
 
 # seq ranges per scan block: bounds the work of one (name, block) group.
 SEQ_BLOCK = 1 << 20
+# Tasks for each part of the input where a row becomes many.
+SPREAD = 8
 
 
 def reduce_by_key(clicks: DataFrame, key: str = "name") -> DataFrame:
@@ -148,8 +150,11 @@ def iterate_below(clicks: DataFrame, limit: int = 100, chunk: int = 4096) -> Dat
 
     A fixed +1 step has a closed form, so the loop becomes generated ranges and ``explode``;
     rows are produced inside each task, never collected. Steps are generated in chunks of
-    ``chunk`` so that no single array grows with the seed's distance from the limit.
+    ``chunk`` so that no single array grows with the seed's distance from the limit. Seeds are spread
+    over more tasks than they were read by, as each of them may emit many rows.
     """
+    clicks = clicks.select("seq", "data")
+    clicks = clicks.repartition(SPREAD * clicks.rdd.getNumPartitions(), "seq")
     data = F.col("data").cast("long")
     last_step = F.greatest(F.lit(limit - 1) - data, F.lit(0))
     chunks = clicks.select(

@@ -143,3 +143,9 @@ def test_knn_on_a_small_grid(spark):
            knn.classify(knn.training_points(points), knn.query_points(points), 4).collect()}
     # Squared distances from (5, 2): 9 to the point labelled 9, 13 and 25 to two labelled 7, 26 to one labelled 8.
     assert got == {100: 7.0, 101: 8.0, 103: 7.0}
+
+
+def test_feedback_loop_spreads_the_seeds_of_one_task(spark):
+    seeds = spark.range(0, 1000, 1, 1).selectExpr("id AS seq", "90 AS data")
+    counts = clicks.iterate_below(seeds).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in counts) == 10_000 and max(r["count"] for r in counts) < 5000
