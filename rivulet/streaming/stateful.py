@@ -213,7 +213,7 @@ def asof_enrich_stream(parsed_lines: DataFrame) -> DataFrame:
     channel that arrive behind the watermark come out with their channel as ``late``.
     """
     # Without the clock's column, as Spark would silently drop late rows by it.
-    lines = parsed_lines.select("seq", "channel", (F.col("channel") != "dim").alias("main"), "id", "name", "age", "city")
+    lines = parsed_lines.select("seq", "channel", (~F.col("channel").eqNullSafe("dim")).alias("main"), "id", "name", "age", "city")
     return _in_order(lines, "id", AsofEnrichment())
 
 
