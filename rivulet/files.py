@@ -31,6 +31,13 @@ def write_bytes(path: str, data: bytes) -> None:
         out.write(data)
 
 
+def read_bytes(path: str) -> bytes:
+    """The whole content of the file at ``path``."""
+    fs, inner = resolve(path)
+    with fs.open_input_stream(inner) as data:
+        return data.read()
+
+
 def remove_folder(path: str) -> None:
     """Remove a folder that the caller has written itself, with all it holds."""
     fs, inner = resolve(path)

@@ -1,32 +1,37 @@
 """Phrases whose words stand together far more often than chance would have it.
 
-Frequent phrases are found by length, from pairs on. Those of one length are sent to all tasks as a
-double-array trie; every position of the texts walks it at the same time. A longer phrase can only be
-frequent where a frequent phrase starts and another one starts at the next word, so only those
-places are counted, and the counts of all tasks are added up.
+Frequent phrases are found by length, from pairs on. Those of one length are dealt by their hash to
+double-array tries, which tasks build side by side and save to the shared folder. A longer phrase can
+only be frequent where a frequent phrase starts and another one starts at the next word. A filter of
+fixed size tells nearly all of these places; each of them walks the one trie that may hold its phrase,
+so a place costs the same however many tries there are. The counts of all tasks are added up.
 """
 
 from __future__ import annotations
 
 import hashlib
+import io
 import math
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.files import read_bytes, write_bytes
 from rivulet.llm.rows import dealt, store, text_or_empty
 from rivulet.llm.tries import Trie
 from rivulet.llm.words import mix
-from rivulet.session import ship_package
+from rivulet.session import run_folder, ship_package
 
 LEAST = 100  # occurrences of a frequent phrase
 LONGEST = 5  # words
 TOP = 2000  # phrases listed for each language
-PHRASES = 1 << 20  # phrases in one trie; more are counted with several tries, one after the other
+PHRASES = 1 << 17  # phrases in one trie, on average
 
 _BYTES = np.arange(256)
 _ENDS = np.isin(_BYTES, list(b".,;:!?\n\v\f\r"))  # no phrase goes across these
@@ -34,7 +39,9 @@ _WORD = ~_ENDS & ~np.isin(_BYTES, list(b" \t"))
 _FOLDED = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).astype(np.uint8)
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = mix(_BYTES.astype(np.uint64) + np.uint64(1))
-_WINDOW = 1 << 18  # bytes, or words of longer phrases, handled at once
+_WINDOW = 1 << 18  # bytes hashed at once
+_SLICE = 1 << 22  # bytes of texts handled at once, unless one text is longer
+_PLACES = 1 << 20  # words at which phrases are counted at once
 _FILTER = 1 << 26  # marks that tell most infrequent phrases from frequent ones
 
 _TOKENS = "lang string, tokens array<bigint>, id bigint, word string, n bigint"
@@ -90,37 +97,56 @@ def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(), dtype=np.int64)
+    at = 0
+    while at < len(batch):
+        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _SLICE, side="right")))
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row of word ids for each text, and a row for each different word of a batch.
 
     Ids differ between languages. A 0 stands before every stretch that phrases may not leave.
     """
     for batch in batches:
-        if not len(batch):
-            continue
-        texts = [t.as_py() for t in batch.column("text").cast(pa.binary())]
-        data = _FOLDED[np.frombuffer(b"\n".join(texts), dtype=np.uint8)]
-        begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
-        langs = batch.column("lang").dictionary_encode()
-        keys = np.array([int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest()) for lang in langs.dictionary.to_pylist()],
-                        dtype=np.uint64)
-
-        starts, ends, hashes, apart = _words(data)
-        of = np.searchsorted(starts, begins)  # the first word of each text
-        lang = np.repeat(langs.indices.to_numpy(), np.diff(of))
-        ids = np.maximum(mix(hashes ^ keys[lang]), np.uint64(1)).view(np.int64)
-        place = np.arange(len(ids)) + np.cumsum(apart)
-        tokens = np.zeros(len(ids) + np.count_nonzero(apart), dtype=np.int64)
-        tokens[place] = ids
-        rows = np.append(place - apart, len(tokens))[of].astype(np.int32)
-        yield _rows(batch.column("lang"), tokens=pa.ListArray.from_arrays(pa.array(rows), pa.array(tokens)))
-
-        ids, first, counts = np.unique(ids, return_index=True, return_counts=True)
-        sizes = (ends - starts)[first]
-        offsets = np.append(0, np.cumsum(sizes))
-        spelled = data[np.arange(offsets[-1]) + np.repeat(starts[first] - offsets[:-1], sizes)]
-        words = pa.Array.from_buffers(pa.string(), len(ids), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(spelled)])
-        yield _rows(langs.dictionary.take(pa.array(lang[first])), id=pa.array(ids), word=words, n=pa.array(counts))
+        words = []
+        for part in _slices(batch):
+            tokens, found = _read_slice(part)
+            yield tokens
+            words.append(found)
+        if words:
+            total = pa.Table.from_batches(words).group_by(["lang", "id", "word"]).aggregate([("n", "sum")]).combine_chunks()
+            for found in total.to_batches():
+                yield _rows(found.column("lang"), id=found.column("id"), word=found.column("word"), n=found.column("n_sum"))
+
+
+def _read_slice(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    texts = [t.as_py() for t in batch.column("text").cast(pa.binary())]
+    data = _FOLDED[np.frombuffer(b"\n".join(texts), dtype=np.uint8)]
+    begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    langs = batch.column("lang").dictionary_encode()
+    keys = np.array([int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest()) for lang in langs.dictionary.to_pylist()],
+                    dtype=np.uint64)
+
+    starts, ends, hashes, apart = _words(data)
+    of = np.searchsorted(starts, begins)  # the first word of each text
+    lang = np.repeat(langs.indices.to_numpy(), np.diff(of))
+    ids = np.maximum(mix(hashes ^ keys[lang]), np.uint64(1)).view(np.int64)
+    place = np.arange(len(ids)) + np.cumsum(apart)
+    tokens = np.zeros(len(ids) + np.count_nonzero(apart), dtype=np.int64)
+    tokens[place] = ids
+    rows = np.append(place - apart, len(tokens))[of].astype(np.int32)
+    texts = _rows(batch.column("lang"), tokens=pa.ListArray.from_arrays(pa.array(rows), pa.array(tokens)))
+
+    ids, first, counts = np.unique(ids, return_index=True, return_counts=True)
+    sizes = (ends - starts)[first]
+    offsets = np.append(0, np.cumsum(sizes))
+    spelled = data[np.arange(offsets[-1]) + np.repeat(starts[first] - offsets[:-1], sizes)]
+    words = pa.Array.from_buffers(pa.string(), len(ids), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(spelled)])
+    return texts, _rows(langs.dictionary.take(pa.array(lang[first])), id=pa.array(ids), word=words, n=pa.array(counts))
 
 
 def _rows(lang: pa.Array, **columns: pa.Array) -> pa.RecordBatch:
@@ -130,74 +156,141 @@ def _rows(lang: pa.Array, **columns: pa.Array) -> pa.RecordBatch:
 
 
 def _runs(words: np.ndarray, size: int) -> np.ndarray:
-    """The mark of each row of ``size`` neighbouring words."""
+    """A hash of each row of ``size`` neighbouring words."""
     total = np.zeros(max(len(words) - size + 1, 0), dtype=np.uint64)
     for i in range(size):
         total = mix(total + words[i:i + len(total)].view(np.uint64))
-    return (total % np.uint64(_FILTER)).astype(np.int64)
+    return total
+
 
+def _mark(runs: np.ndarray) -> np.ndarray:
+    return (runs % np.uint64(_FILTER)).astype(np.int64)
 
-def _marked(marks: np.ndarray, at: np.ndarray) -> np.ndarray:
+
+def _part(runs: np.ndarray, parts: int) -> np.ndarray:
+    return ((runs >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+
+
+def _marked(marks: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    at = _mark(runs)
     return (marks[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of all pairs of neighbouring words."""
-    for batch in batches:
-        words = batch.column("tokens").flatten().to_numpy()
-        at = np.flatnonzero((words[1:] != 0) & (words[:-1] != 0))
-        _, first, counts = np.unique(_joined(words[at], words[at + 1]), return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(words[at[first]]), pa.array(words[at[first] + 1]), pa.array(counts)], ["one", "other", "n"])
+def _windows(batch: pa.RecordBatch, more: int) -> Iterator[np.ndarray]:
+    """The words of a batch in windows, each with the first ``more`` words of the next."""
+    words = batch.column("tokens").flatten().to_numpy()
+    for start in range(0, len(words), _PLACES):
+        yield words[start:start + _PLACES + more]
+
+
+def _lean(step):
+    """``step`` for a worker that gives its free memory back at the end, as it may stay idle for long."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+    return run
+
+
+def _paired(marks: np.ndarray):
+    """A function that counts all pairs of neighbouring words that are frequent by themselves."""
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in _windows(batch, 1):
+                often = (words != 0) & _marked(marks, _runs(words, 1))
+                at = np.flatnonzero(often[1:] & often[:-1])
+                _, first, counts = np.unique(_joined(words[at], words[at + 1]), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words[at[first]]), pa.array(words[at[first] + 1]), pa.array(counts)], ["one", "other", "n"])
+    return step
 
 
 def _joined(start: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(start.astype(np.uint64) * np.uint64(_BASE) + word.view(np.uint64))
 
 
-def _extended(trie: Trie, marks: np.ndarray):
-    """A function that counts the phrases of one more word than the trie's."""
-    def places(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _matrix(phrases: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
+    return pc.list_flatten(phrases).to_numpy().reshape(-1, size)
+
+
+def _placed(size: int, parts: int):
+    """A function that adds each phrase's mark in the filter and the number of its trie."""
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = _runs(_matrix(batch.column("phrase"), size).ravel(), size)[::size]
+            yield pa.RecordBatch.from_arrays([batch.column("phrase"), pa.array(_mark(runs)), pa.array(_part(runs, parts))], ["phrase", "mark", "part"])
+    return step
+
+
+def _saved(size: int, folder: str):
+    """A function that saves the trie of one part's phrases, and tells where."""
+    def build(phrases: pa.Table) -> pa.Table:
+        trie, path, data = Trie.of(_matrix(phrases["phrase"], size)), f"{folder}/{uuid.uuid4().hex}.npz", io.BytesIO()
+        np.savez(data, alphabet=trie.alphabet, base=trie.base, owner=trie.owner)
+        write_bytes(path, data.getvalue())
+        return pa.table({"part": phrases["part"][:1], "path": [path]})
+    return build
+
+
+def _loaded(path: str, size: int) -> Trie:
+    with np.load(io.BytesIO(read_bytes(path))) as saved:
+        return Trie(saved["alphabet"], saved["base"], saved["owner"], size)
+
+
+def _extended(paths: dict[int, str], parts: int, marks: np.ndarray, size: int):
+    """A function that counts the phrases of one more word than the ``size`` of those in the tries."""
+    def places(tries: dict[int, Trie], words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where such a phrase may start, and a hash of it."""
-        state = trie.walk(words)[:max(len(words) - trie.depth, 0)]
-        at = np.flatnonzero(state >= 0)
-        at = at[words[at + trie.depth] != 0]
-        at = at[_marked(marks, _runs(words, trie.depth)[at + 1])]
-        return at, _joined(state[at], words[at + trie.depth])
+        runs = _runs(words, size)
+        known = _marked(marks, runs)
+        at = np.flatnonzero(known[:-1] & known[1:] & (words[size:] != 0))
+        part = _part(runs[at], parts)
+        order = np.argsort(part, kind="stable")
+        at, cuts = at[order], np.searchsorted(part[order], np.arange(parts + 1))
+        state = np.full(len(at), -1, dtype=np.int64)
+        for i, trie in tries.items():
+            reached = trie.walk(words, at[cuts[i]:cuts[i + 1]])
+            state[cuts[i]:cuts[i + 1]] = np.where(reached >= 0, reached * parts + i, -1)
+        at, state = at[state >= 0], state[state >= 0]
+        return at, _joined(state, words[at + size])
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = trie.depth + 1
+        tries = {i: _loaded(path, size) for i, path in paths.items()}
         for batch in batches:
-            words = batch.column("tokens").flatten().to_numpy()
-            found = [(at + start, ends) for start in range(0, len(words), _WINDOW)
-                     for at, ends in [places(words[start:start + _WINDOW + trie.depth])]]
-            at, ends = map(np.concatenate, zip(*found, strict=True)) if found else (np.empty(0, np.int64), np.empty(0, np.uint64))
-            _, first, which = np.unique(ends, return_index=True, return_inverse=True)
-            phrases = words[at[first][:, None] + np.arange(size)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1, dtype=np.int32) * size), pa.array(phrases.ravel())),
-                 pa.array(np.bincount(which, minlength=len(first)))], ["phrase", "n"])
+            for words in _windows(batch, size):
+                if len(words) <= size:
+                    continue
+                at, ends = places(tries, words)
+                _, first, counts = np.unique(ends, return_index=True, return_counts=True)
+                phrases = words[at[first][:, None] + np.arange(size + 1)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1, dtype=np.int32) * (size + 1)), pa.array(phrases.ravel())),
+                     pa.array(counts)], ["phrase", "n"])
     return step
 
 
+def _placed_rows(phrases: DataFrame, size: int, parts: int) -> DataFrame:
+    return phrases.select("phrase").mapInArrow(_placed(size, parts), "phrase array<bigint>, mark bigint, part bigint")
+
+
+def _filter(placed: DataFrame) -> np.ndarray:
+    """The marks of phrases as bits, built in tasks."""
+    marks = np.zeros((_FILTER >> 15, 4096), dtype=np.uint8)
+    # Spark's bitmaps count from 1, in buckets of 4096 bytes.
+    bits = placed.groupBy(F.bitmap_bucket_number(F.col("mark") + 1).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(F.col("mark") + 1)).alias("bits"))
+    for bucket, found in bits.collect():
+        marks[bucket - 1] = np.frombuffer(found, dtype=np.uint8)
+    return marks.ravel()
+
+
 def _longer(tokens: DataFrame, phrases: DataFrame, size: int, least: int) -> DataFrame:
     """Frequent phrases of ``size + 1`` words, given those of ``size`` words."""
     parts = math.ceil(phrases.count() / PHRASES)
-    part = F.pmod(F.xxhash64("phrase"), F.lit(max(parts, 1)))
-
-    def fetched(i: int) -> np.ndarray:
-        return phrases.where(part == i).select("phrase").toArrow()["phrase"].combine_chunks().flatten().to_numpy().reshape(-1, size)
-
-    marks = np.zeros(_FILTER >> 3, dtype=np.uint8)
-    for i in range(parts):
-        at = _runs(fetched(i).ravel(), size)[::size]
-        np.bitwise_or.at(marks, at >> 3, np.left_shift(1, at & 7).astype(np.uint8))
-    found = None
-    for i in range(parts):
-        counted = tokens.mapInArrow(_extended(Trie.of(fetched(i)), marks), "phrase array<bigint>, n bigint")
-        found = counted if found is None else found.union(counted)
-    if found is None:
+    if not parts:
         return phrases
-    return store(found.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "phrases")
+    placed = _placed_rows(phrases, size, parts)
+    saved = placed.groupBy("part").applyInArrow(_saved(size, run_folder(phrases.sparkSession, "tries")), "part bigint, path string")
+    counted = tokens.mapInArrow(_lean(_extended(dict(map(tuple, saved.collect())), parts, _filter(placed), size)), "phrase array<bigint>, n bigint")
+    return store(counted.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "phrases")
 
 
 def collocations(docs: DataFrame, top: int = TOP, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
@@ -215,14 +308,15 @@ def collocations(docs: DataFrame, top: int = TOP, least: int = LEAST, longest: i
     Result: ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n``, ``score``.
     """
     ship_package(docs.sparkSession)
-    read = store(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_or_empty().alias("text")).mapInArrow(_read, _TOKENS), "tokens")
+    read = store(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_or_empty().alias("text")).mapInArrow(_lean(_read), _TOKENS), "tokens")
     tokens, words = read.where("tokens IS NOT NULL").select("tokens"), read.where("id IS NOT NULL")
     names = store(words.groupBy("id", "lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "words")
+    singles = names.select(F.array("id").alias("phrase"), "n")
     # In a large corpus nearly all words are frequent ones, so pairs aren't worth a trie.
-    pairs = tokens.mapInArrow(_paired, "one bigint, other bigint, n bigint").groupBy("one", "other").agg(F.sum("n").alias("n"))
+    pairs = tokens.mapInArrow(_lean(_paired(_filter(_placed_rows(singles, 1, 1)))), "one bigint, other bigint, n bigint").groupBy("one", "other").agg(F.sum("n").alias("n"))
     pairs = store(pairs.where(F.col("n") >= least).select(F.array("one", "other").alias("phrase"), "n"), "phrases")
 
-    lengths = [names.select(F.array("id").alias("phrase"), "n"), pairs]
+    lengths = [singles, pairs]
     for size in range(2, longest):
         lengths.append(_longer(tokens, lengths[-1], size, least))
     shorter, phrases = lengths[0], lengths[1]

@@ -1,4 +1,4 @@
-"""Double-array tries over word hashes, walked from every position of a text at once."""
+"""Double-array tries over word hashes, walked from many positions of a text at once."""
 
 from __future__ import annotations
 
@@ -6,98 +6,77 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_WINDOW = 4096  # places looked at together for a state's children
-_TRIED = 64  # free ones among them tested at once
-
-
-class _Slots:
-    """The places of the double array, handed out so that children of different states don't meet."""
-
-    def __init__(self, width: int):
-        self.width = width  # labels run from 1 to width - 1; places below width stay empty
-        self.owner = np.full(4 * width + _WINDOW, -1, dtype=np.int32)
-        self.low = width  # all places below it are taken
-
-    def _reach(self, size: int) -> None:
-        if size > len(self.owner):
-            self.owner = np.append(self.owner, np.full(max(size, 2 * len(self.owner)) - len(self.owner), -1, dtype=np.int32))
-
-    def family(self, parent: int, labels: np.ndarray) -> int:
-        """A base for a state with several children."""
-        spread = labels - labels[0]
-        at = self.low
-        while True:
-            self._reach(at + _WINDOW + self.width)
-            free = np.flatnonzero(self.owner[at:at + _WINDOW] < 0) + at
-            if not len(free) and at == self.low:
-                self.low += _WINDOW
-            for start in range(0, len(free), _TRIED):
-                first = free[start:start + _TRIED]
-                fits = (self.owner[first[:, None] + spread] < 0).all(axis=1)
-                if fits.any():
-                    place = int(first[fits.argmax()])
-                    self.owner[place + spread] = parent
-                    return place - int(labels[0])
-            at += _WINDOW
-
-    def singles(self, parents: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """Bases for states with one child each."""
-        self._reach(self.low + np.count_nonzero(self.owner >= 0) + len(parents))
-        place = (np.flatnonzero(self.owner[self.low:] < 0) + self.low)[:len(parents)]
-        self.owner[place] = parents
-        return place - labels
+_BITS = 4  # of a word's number in the alphabet, read by one step of a walk
+_WIDTH = 1 << _BITS
 
 
 @dataclass
 class Trie:
-    """Phrases of equally many words: from a state, word ``c`` leads to place ``base + c`` if that is its own."""
+    """Phrases of equally many words: from a state, digit ``d`` leads to place ``base + d`` if that is its own.
+
+    A word is a few digits, so a state has few children, however many words may follow a phrase.
+    """
 
     alphabet: np.ndarray
     base: np.ndarray
     owner: np.ndarray
     depth: int
 
+    @staticmethod
+    def _shifts(alphabet: np.ndarray) -> range:
+        return range((max((len(alphabet) - 1).bit_length(), 1) - 1) // _BITS * _BITS, -1, -_BITS)
+
     @classmethod
     def of(cls, phrases: np.ndarray) -> Trie:
         """A trie of distinct phrases, one per row of word hashes; none of them may be empty."""
         alphabet, labels = np.unique(phrases, return_inverse=True)
-        labels = labels.reshape(phrases.shape).astype(np.int64) + 1
-        slots = _Slots(len(alphabet) + 1)
-        bases = []
-        state = np.zeros(len(phrases), dtype=np.int64)
+        labels = labels.reshape(phrases.shape)
+        node, count = np.zeros(len(phrases), dtype=np.int64), 1
+        parents, digits = [np.array([-1])], [np.array([0])]
         for column in labels.T:
-            edges = np.unique(state * slots.width + column)
-            parents, children = edges // slots.width, edges % slots.width
-            starts = np.flatnonzero(np.diff(parents, prepend=-1))
-            sizes = np.diff(starts, append=len(parents))
-            found = np.zeros(len(starts), dtype=np.int64)
-            for i in np.argsort(-sizes, kind="stable")[:np.count_nonzero(sizes > 1)]:
-                found[i] = slots.family(int(parents[starts[i]]), children[starts[i]:starts[i] + sizes[i]])
-            lone = starts[sizes == 1]
-            found[sizes == 1] = slots.singles(parents[lone], children[lone])
-            bases.append((parents[starts], found))
-            state = found[np.searchsorted(parents[starts], state)] + column
-        base = np.zeros(len(slots.owner), dtype=np.int32)
-        for parents, found in bases:
-            base[parents] = found
-        return cls(alphabet, base, np.append(slots.owner, np.full(slots.width, -1, dtype=np.int32)), phrases.shape[1])
-
-    def walk(self, words: np.ndarray) -> np.ndarray:
-        """The state reached by the phrase that starts at each position, -1 where none does.
+            for shift in cls._shifts(alphabet):
+                edges, child = np.unique(node * _WIDTH + (column >> shift & _WIDTH - 1), return_inverse=True)
+                parents.append(edges // _WIDTH)
+                digits.append(edges % _WIDTH)
+                node, count = child + count, count + len(edges)
+        parent, digit = np.concatenate(parents), np.concatenate(digits)
+
+        # States with several children have a block of places each; lone children fill the gaps.
+        children = np.bincount(parent[1:], minlength=count)
+        several = children > 1
+        base = np.where(several, np.cumsum(several) * _WIDTH, 0)
+        place = np.where(several[parent], base[parent] + digit, 0)
+        place[0] = 0
+        lone = np.flatnonzero(children[parent] == 1)
+        lone = lone[lone > 0]
+        taken = np.zeros((np.count_nonzero(several) + 1) * _WIDTH + len(lone), dtype=bool)
+        taken[:_WIDTH] = taken[place] = True
+        place[lone] = np.flatnonzero(~taken)[:len(lone)]
+        base[parent[lone]] = place[lone] - digit[lone]
+
+        bases = np.zeros(len(taken) + _WIDTH, dtype=np.int32)
+        owner = np.full(len(bases), -1, dtype=np.int32)
+        bases[place] = base
+        owner[place[1:]] = place[parent[1:]]
+        return cls(alphabet, bases, owner, phrases.shape[1])
+
+    def walk(self, words: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
+        """The state reached by the phrase that starts at each position, or at those in ``at``; -1 where none does.
 
         The states of all positions advance together, one word at a time.
         """
-        place = np.minimum(np.searchsorted(self.alphabet, words), len(self.alphabet) - 1)
-        labels = np.where(self.alphabet[place] == words, place + 1, 0)
-        at = np.flatnonzero(labels)
-        state = np.zeros(len(at), dtype=np.int64)
+        at = np.arange(len(words)) if at is None else at
+        reached = np.full(len(at), -1, dtype=np.int64)
+        which = np.flatnonzero(at + self.depth <= len(words))
+        state = np.zeros(len(which), dtype=np.int64)
         for step in range(self.depth):
-            inside = at + step < len(words)
-            at, state = at[inside], state[inside]
-            label = labels[at + step]
-            following = self.base[state] + label
-            known = (label > 0) & (self.owner[following] == state)
-            at, state = at[known], following[known]
-        reached = np.full(len(words), -1, dtype=np.int64)
-        reached[at] = state
+            word = words[at[which] + step]
+            label = np.minimum(np.searchsorted(self.alphabet, word), len(self.alphabet) - 1)
+            known = self.alphabet[label] == word
+            which, state, label = which[known], state[known], label[known]
+            for shift in self._shifts(self.alphabet):
+                following = self.base[state] + (label >> shift & _WIDTH - 1)
+                known = self.owner[following] == state
+                which, state, label = which[known], following[known], label[known]
+        reached[which] = state
         return reached

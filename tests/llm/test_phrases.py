@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tables import docs_frame, odd_docs
 
@@ -63,6 +64,21 @@ def test_repeats_ties_and_marks(spark, monkeypatch):
     assert found(docs, least=4, top=40) == brute([(r[2], r[1]) for r in rows], 4, top=40)
 
 
+def test_tries_are_built_in_tasks(spark, monkeypatch):
+    """The phrases of a large corpus are too many for one machine to build their tries."""
+    monkeypatch.setattr(Trie, "of", None)  # here only, not in the tasks
+    rows = [(1, "a b c d " * 9, "en", "s", 0)]
+    assert found(docs_frame(spark, rows), least=5) == brute([("en", rows[0][1])], 5)
+
+
+def test_a_batch_of_texts_is_read_in_slices():
+    text = "some words " * 300_000
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 4, "text": [text] * 4})
+    out = list(phrases._read([batch]))
+    assert [len(b) for b in out] == [1, 1, 1, 1, 2]
+    assert dict(zip(out[-1]["word"].to_pylist(), out[-1]["n"].to_pylist())) == {"some": 1_200_000, "words": 1_200_000}
+
+
 @pytest.mark.parametrize("depth", [1, 2, 4])
 def test_trie_finds_its_phrases_only(depth):
     rng = np.random.default_rng(depth)
