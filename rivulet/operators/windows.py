@@ -3,6 +3,9 @@
 Window starts are aligned to the epoch (a 5 s window sliding by 2 s starts at every even
 second). Aggregates are partial-aggregation friendly, so each task combines its rows per
 (key, window) before the shuffle.
+
+A row belongs to several windows, so what a task holds is a multiple of what it reads. Clicks are
+therefore dealt out in even parts first, however large the files are that they come from.
 """
 
 from __future__ import annotations
@@ -20,7 +23,10 @@ def window_click_sums(clicks: DataFrame, size: str = "5 seconds", slide: str | N
     ``slide=None`` gives tumbling windows.
     """
     win = F.window(time_col, size, slide) if slide else F.window(time_col, size)
-    agg = clicks.groupBy(key, win.alias("w")).agg(
+    # Clicks of one minute share their windows, so they stay together as far as the parts allow.
+    dealt = clicks.select(key, "data", "timestamp", "seq", time_col, F.date_trunc("minute", time_col).alias("_minute")).hint(
+        "rebalance", F.col("_minute"))
+    agg = dealt.groupBy(key, win.alias("w")).agg(
         F.sum(F.col("data").cast("long")).alias("total_data"),
         F.max_by("timestamp", "seq").alias("last_timestamp"),
     )

@@ -89,6 +89,11 @@ def test_alarms(spark):
     assert got == [("1", 1000), ("3", 1000), ("3", 3000)]
 
 
+def test_clicks_are_dealt_out_before_they_are_put_into_windows(spark):
+    plan = windows.window_click_sums(click_df(spark, MIXED))._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Expand") < plan.index("RebalancePartitions")  # the steps below come first
+
+
 def test_iterate_seeds(spark):
     df = click_df(spark, [("s", 95), ("s", 60), ("s", 99), ("s", 120)])
     out = clicks.iterate_below(df, chunk=7).collect()
