@@ -12,11 +12,10 @@ Batch plan, without a per-key sequential loop:
    blocks as the carry for a block's first row; blocks are balanced ranges of the
    ``(event_time, seq)`` order;
 2. run id: the running count of falls, again block-local plus a carried count;
-3. per (key, run): the first rise and the run's start, by aggregation;
-4. each run is joined to the next run of its key on ``run + 1``.
+3. per (key, run): the first rise, and the fall that ends the run, by one aggregation.
 
 Every shuffle is keyed by (key, block) or (key, run), so a key with a large share of the rows
-is spread over many tasks.
+is spread over many tasks. Aggregates only hold numbers, so tasks need not sort rows for them.
 """
 
 from __future__ import annotations
@@ -24,29 +23,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.scan import BLOCK, KEY, range_blocks, with_scan_columns
+from rivulet.operators.scan import BLOCK, KEY, range_blocks, row_parts, with_scan_columns
+
+_NO_TIME = -(1 << 63)
 
 
 def rising_value_alarms(rows: DataFrame, key: str = "name", value: str = "data", time_col: str = "event_time",
                         order: str = "seq", delay_seconds: float = 1.0, blocks: int | None = None) -> DataFrame:
     """One row per alarm: ``key`` and ``alarm_time`` (the deadline).
 
-    ``blocks`` is the number of ranges the ``(time_col, order)`` order is cut into.
+    ``blocks`` is the number of ranges the ``(time_col, order)`` order is cut into; by default it grows
+    with the rows, as does the number of tasks, so that neither a block nor a task does.
     """
+    spark, count = rows.sparkSession, rows.count()
+    blocks = blocks or row_parts(count, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranged = range_blocks(rows.select(key, value, time_col, order), [time_col, order], blocks)
-    scanned = with_scan_columns(ranged, [key], F.col(BLOCK))
-    ordering = F.struct(F.col(time_col), F.col(order))
+    scanned = with_scan_columns(ranged, [key], F.col(BLOCK)).repartition(
+        row_parts(count, spark.sparkContext.defaultParallelism), KEY, BLOCK)
     w = Window.partitionBy(KEY, BLOCK).orderBy(time_col, order)
-    local = scanned.withColumn("_prev_local", F.lag(value).over(w)).withColumn(
-        "_is_first", F.row_number().over(w) == 1)
+    local = scanned.withColumn("_prev_local", F.lag(value).over(w)).withColumn("_place", F.row_number().over(w))
+    is_first = F.col("_place") == 1
 
     # Per-block summary: first and last values, and falls among rows after the first. A
     # block's first row compares with the key's last value in the block before, which is
     # resolved on this small table.
-    inner_fall = F.when(~F.col("_is_first") & (F.col(value) < F.col("_prev_local")), 1).otherwise(0)
+    inner_fall = F.when(~is_first & (F.col(value) < F.col("_prev_local")), 1).otherwise(0)
     summary = local.groupBy(KEY, BLOCK).agg(
-        F.min_by(F.col(value), ordering).alias("_first_v"),
-        F.max_by(F.col(value), ordering).alias("_last_v"),
+        F.min_by(value, "_place").alias("_first_v"),
+        F.max_by(value, "_place").alias("_last_v"),
         F.sum(inner_fall).alias("_inner_falls"),
     )
     earlier = Window.partitionBy(KEY).orderBy(BLOCK)
@@ -58,24 +62,20 @@ def rising_value_alarms(rows: DataFrame, key: str = "name", value: str = "data",
     ).select(KEY, BLOCK, "_carry_prev", "_falls_before")
 
     joined = local.join(summary, [KEY, BLOCK], "left")
-    prev = F.when(F.col("_is_first"), F.col("_carry_prev")).otherwise(F.col("_prev_local"))
+    prev = F.when(is_first, F.col("_carry_prev")).otherwise(F.col("_prev_local"))
     joined = joined.withColumn("_prev", prev)
     fall = F.when(F.col(value) < F.col("_prev"), 1).otherwise(0)
     joined = joined.withColumn("_fall", fall).withColumn("_rise", F.col(value) > F.col("_prev"))
     run = F.col("_falls_before") + F.sum("_fall").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    joined = joined.withColumn("_run", run)
 
-    runs = joined.groupBy(KEY, "_run").agg(
-        F.min_by(F.col(time_col), F.when(F.col("_rise"), ordering)).alias("_rise_time"),
-        F.min_by(F.col(time_col), F.when(F.col("_fall") == 1, ordering)).alias("_start_time"),
-    )
-    deadlines = runs.where(F.col("_rise_time").isNotNull()).select(
-        KEY, "_run",
-        (F.col("_rise_time") + F.expr(f"make_dt_interval(0, 0, 0, {float(delay_seconds)})")).alias("alarm_time"),
+    # A fall opens a run, and so ends the one before. Rows without a time come before all others.
+    moment = F.coalesce(F.unix_micros(time_col), F.lit(_NO_TIME))
+    turns = joined.withColumn("_run", run - F.col("_fall")).where(F.col("_rise") | (F.col("_fall") == 1))
+    runs = turns.groupBy(KEY, "_run").agg(
+        F.min(F.when(F.col("_rise"), moment)).alias("_rise_time"),
+        F.min(F.when(F.col("_fall") == 1, moment)).alias("_end_time"),
     )
-    starts = runs.where(F.col("_start_time").isNotNull()).select(
-        F.col(KEY).alias("_next_key"), (F.col("_run") - 1).alias("_next_of"), F.col("_start_time").alias("_next_start"))
-    paired = deadlines.join(
-        starts, (deadlines[KEY] == starts["_next_key"]) & (deadlines["_run"] == starts["_next_of"]), "left")
-    fired = paired.where(F.col("_next_start").isNull() | (F.col("_next_start") > F.col("alarm_time")))
+    deadline = F.timestamp_micros("_rise_time") + F.expr(f"make_dt_interval(0, 0, 0, {float(delay_seconds)})")
+    fired = runs.where(F.col("_rise_time") > _NO_TIME).withColumn("alarm_time", deadline).where(
+        F.col("_end_time").isNull() | (F.col("_end_time") == _NO_TIME) | (F.timestamp_micros("_end_time") > F.col("alarm_time")))
     return fired.select(F.col(KEY)[key].alias(key), "alarm_time")

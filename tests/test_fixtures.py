@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import comma_items, whitespace_tokens
-from rivulet.operators import activity, alarms, clicks, enrich, knn, lines, windows, words
+from rivulet.operators import activity, alarms, clicks, enrich, knn, lines, scan, windows, words
 from rivulet.sources.documents import parse_api_log
 
 CLICK_SCHEMA = "seq BIGINT, name STRING, data INT, timestamp BIGINT, event_time TIMESTAMP"
@@ -94,6 +94,15 @@ def test_clicks_are_dealt_out_before_they_are_put_into_windows(spark):
     assert 0 <= plan.index("Expand") < plan.index("RebalancePartitions")  # the steps below come first
 
 
+def test_alarm_blocks_grow_in_number_and_not_in_size(spark, monkeypatch):
+    df = click_df(spark, [(name, i * 7 % 5) for i in range(60) for name in ("a", "b")])
+    want, used = sorted(map(tuple, alarms.rising_value_alarms(df).collect())), []
+    monkeypatch.setattr(scan, "DEFAULT_BLOCK_ROWS", 8)
+    monkeypatch.setattr(alarms, "range_blocks", lambda rows, order, blocks: used.append(blocks) or scan.range_blocks(rows, order, blocks))
+    assert want and sorted(map(tuple, alarms.rising_value_alarms(df).collect())) == want
+    assert used == [15]
+
+
 def test_iterate_seeds(spark):
     df = click_df(spark, [("s", 95), ("s", 60), ("s", 99), ("s", 120)])
     out = clicks.iterate_below(df, chunk=7).collect()
