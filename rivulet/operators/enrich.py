@@ -101,25 +101,43 @@ def time_slot(time: Column, seconds: int = SLOT_SECONDS) -> Column:
     return F.floor(F.unix_micros(time) / F.lit(seconds * 1_000_000)).cast("long")
 
 
-def governed(clicks: DataFrame, rules: DataFrame, name: str = "rule") -> DataFrame:
-    """Each click with the rule in force at its event time, as a struct ``name`` (null before the first).
+def event_span(clicks: DataFrame) -> tuple[int | None, int | None]:
+    """The least and the greatest event time, in microseconds."""
+    return tuple(clicks.agg(F.min(F.unix_micros("event_time")), F.max(F.unix_micros("event_time"))).first())
 
-    A rule holds from its time to the next one's; of rules at one instant, the greatest ``rule_id`` counts.
-    Rules become periods, cut at the ends of time slots, and meet the clicks of their slots. So clicks
-    need no order, and a slot with many clicks can be split like any skewed join.
+
+def during(clicks: DataFrame, periods: DataFrame, span: tuple[int | None, int | None], few: bool = False) -> DataFrame:
+    """Each click with the columns of the period in which its event time lies, or nulls.
+
+    ``periods`` begin at ``rule_time`` and end before ``until`` (null: never), and ``span`` holds the clicks' event
+    times. Periods are cut at the ends of time slots and meet the clicks of their slots. So clicks need no
+    order. If there are only a ``few`` periods, every task gets all of them and the clicks stay where they
+    are; else a slot with many clicks can be split like any skewed join.
     """
-    low, high = (F.timestamp_micros(F.lit(t).cast("long")) for t in clicks.agg(F.min(F.unix_micros("event_time")), F.max(F.unix_micros("event_time"))).first())
-    record = F.struct("rule_id", "rule_time", "value")
-    periods = rules.groupBy("rule_time").agg(F.max_by(record, "rule_id").alias(name)).withColumn(
-        "_until", F.lead("rule_time").over(Window.orderBy("rule_time")))  # a control stream is small
-    first, last = F.greatest("rule_time", low), F.least(F.coalesce("_until", high), high)
-    periods = periods.where((F.col("rule_time") <= high) & (first <= last)).withColumn(
-        "_slot", F.explode(F.sequence(time_slot(first), time_slot(last)))).withColumnRenamed("rule_time", "_from")
+    low, high = (F.timestamp_micros(F.lit(t).cast("long")) for t in span)
+    first, last = F.greatest("rule_time", low), F.least(F.coalesce("until", high), high)
+    cut = periods.where((F.col("rule_time") <= high) & (first <= last)).withColumn(
+        "_slot", F.explode(F.sequence(time_slot(first), time_slot(last)))).withColumnRenamed("rule_time", "_from").withColumnRenamed("until", "_until")
+    if few and (span[0] is None or (span[1] - span[0]) // (SLOT_SECONDS * 1_000_000) <= FEW_RULES):
+        cut = F.broadcast(cut)
     inside = (F.col("event_time") >= F.col("_from")) & (F.col("_until").isNull() | (F.col("event_time") < F.col("_until")))
-    met = clicks.withColumn("_at", time_slot(F.col("event_time"))).join(periods, (F.col("_at") == F.col("_slot")) & inside, "left")
+    met = clicks.withColumn("_at", time_slot(F.col("event_time"))).join(cut, (F.col("_at") == F.col("_slot")) & inside, "left")
     return met.drop("_at", "_slot", "_from", "_until")
 
 
+RULE = ("rule_id", "rule_time", "value")
+
+
+def governed(clicks: DataFrame, rules: DataFrame, few: bool = False) -> DataFrame:
+    """Each click with the ``rule`` in force at its event time, as a struct (null before the first).
+
+    A rule holds from its time to the next one's; of rules at one instant, the greatest ``rule_id`` counts.
+    """
+    periods = rules.groupBy("rule_time").agg(F.max_by(F.struct(*RULE), "rule_id").alias("rule")).withColumn(
+        "until", F.lead("rule_time").over(Window.orderBy("rule_time")))  # a control stream is small
+    return during(clicks, periods, event_span(clicks), few)
+
+
 def attach_latest_rule(clicks: DataFrame, rules: DataFrame, blocks: int | None = None) -> DataFrame:
     """Attach the whole latest rule record seen so far (one global slot) to every click.
 
@@ -130,7 +148,7 @@ def attach_latest_rule(clicks: DataFrame, rules: DataFrame, blocks: int | None =
     range, however bursty the times.
     """
     if blocks is None and rules.limit(FEW_RULES + 1).count() <= FEW_RULES:
-        return governed(clicks.select("seq", "name", "data", "event_time"), rules).select(
+        return governed(clicks.select("seq", "name", "data", "event_time"), rules, few=True).select(
             "seq", "name", "data", "rule.rule_id", "rule.rule_time", "rule.value")
     rule_rec = F.struct(F.col("rule_id"), F.col("rule_time"), F.col("value"))
     rule_rows = rules.select(

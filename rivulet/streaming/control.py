@@ -1,29 +1,31 @@
 """A running stream steered by a control stream: how many clicks, and what total, each rule governs.
 
 Both streams are read by one query. Rules are taken up as they come, and a micro-batch only counts its own
-clicks. A rule that comes late takes clicks from an earlier one. Clicks are therefore kept by their time
-slot, and only the slots that a new rule touches are read again, to move their clicks from the old rule to
-the new one.
+clicks. A rule that comes late takes clicks from an earlier one. Clicks are therefore kept, and those in the
+time that a new rule takes over are read again, to move them from the old rule to the new one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.enrich import governed, time_slot
+from rivulet.operators.enrich import FEW_RULES, RULE, during, event_span
 from rivulet.sources.tables import SCHEMAS
 from rivulet.streaming.core import read_stream, run_until_caught_up
 from rivulet.streaming.merged import MergedTable, latest_table, update_writer
 
-_CLICKS = "slot BIGINT, seq BIGINT, event_time TIMESTAMP, data INT, batch_id BIGINT"
+_CLICKS = "event_time TIMESTAMP, data INT, batch_id BIGINT"
 _PARTS = "rule_id BIGINT, part BIGINT, clicks BIGINT, total_data BIGINT"
 
 
-def _counted(clicks: DataFrame, rule: str, sign: int) -> DataFrame:
-    """What clicks add to the totals of their rule, or take from them."""
-    return clicks.groupBy(F.col(f"{rule}.rule_id").alias("rule_id")).agg(
-        (F.count("*") * sign).alias("clicks"), (F.coalesce(F.sum(F.col("data").cast("long")), F.lit(0)) * sign).alias("total_data"))
+def _periods(before: DataFrame, rules: DataFrame) -> DataFrame:
+    """The periods between rule times, with the rule that governed them ``before`` (``old``) and does now (``new``)."""
+    known = before.select(*RULE, F.lit(True).alias("known")).union(rules.select(*RULE, F.lit(False)))
+    record, in_time = F.struct(*RULE), Window.orderBy("rule_time")  # a control stream is small
+    times = known.groupBy("rule_time").agg(
+        F.max_by(record, "rule_id").alias("new"), F.max_by(record, F.when(F.col("known"), F.col("rule_id"))).alias("old"))
+    return times.select("rule_time", F.lead("rule_time").over(in_time).alias("until"), "new", F.last("old", ignorenulls=True).over(in_time).alias("old"))
 
 
 class RuleEffect:
@@ -35,45 +37,43 @@ class RuleEffect:
 
     def __init__(self, spark: SparkSession, path: str):
         self.rules = latest_table(spark, f"{path}/rules", SCHEMAS["rule_updates"], ["rule_id"])
-        self.clicks = MergedTable(spark, f"{path}/clicks", _CLICKS, ["slot"], lambda rows: rows.dropDuplicates(["seq"]))
+        # Clicks are kept as they come and read by their times, so they need neither merging nor buckets.
+        self.clicks = MergedTable(spark, f"{path}/clicks", _CLICKS, ["event_time"], lambda rows: rows, buckets=1)
         self.parts = latest_table(spark, f"{path}/totals", _PARTS, ["rule_id", "part"])
-        self.last_slot = self._last(self.clicks.rows().select("slot"))
-
-    @staticmethod
-    def _last(slots: DataFrame) -> int:
-        last = slots.agg(F.max("slot")).first()[0]
-        return -(1 << 40) if last is None else last
+        self.last = event_span(self.clicks.rows())[1]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        earlier = F.col("batch_id") < batch_id
-        clicks = batch.where("seq IS NOT NULL").select("seq", "event_time", "data")
-        rules = batch.where("rule_id IS NOT NULL").select("rule_id", "rule_time", "value")
-        before = self.rules.rows().where(earlier).select(*rules.columns)
-        after = before.union(rules)
-        changes = _counted(governed(clicks, after), "rule", 1)
-        if not rules.isEmpty():
-            if self.clicks.runs:
-                moved = self._moved(rules, before, after, earlier)
-                changes = changes.union(_counted(moved, "old", -1)).union(_counted(moved, "new", 1))
+        clicks = batch.where("seq IS NOT NULL").select("event_time", "data")
+        rules = batch.where("rule_id IS NOT NULL").select(*RULE)
+        periods = _periods(self.rules.rows().where(F.col("batch_id") < batch_id), rules).persist()
+        taken = periods.where(~F.col("old.rule_id").eqNullSafe(F.col("new.rule_id")))
+        few = periods.count() <= FEW_RULES
+        n_clicks, n_rules = batch.agg(F.count("seq"), F.count("rule_id")).first()
+        span = event_span(clicks)
+        counted = during(clicks, periods, span, few).select("new.rule_id", F.lit(1).alias("n"), "data")
+        if n_rules:
+            counted = counted.union(self._moved(taken, batch_id, few))
             update_writer(self.rules)(rules, batch_id)
-        totals = changes.groupBy("rule_id").agg(F.sum("clicks").alias("clicks"), F.sum("total_data").alias("total_data"))
+        totals = counted.groupBy("rule_id").agg(
+            F.sum("n").alias("clicks"), F.coalesce(F.sum(F.col("data").cast("long") * F.col("n")), F.lit(0)).alias("total_data"))
         update_writer(self.parts)(totals.select("rule_id", F.lit(batch_id).cast("long").alias("part"), "clicks", "total_data"), batch_id)
-        if not clicks.isEmpty():
-            kept = clicks.select(time_slot(F.col("event_time")).alias("slot"), "*", F.lit(batch_id).cast("long").alias("batch_id"))
-            self.clicks.add(kept)
-            self.last_slot = max(self.last_slot, self._last(kept))
+        if n_clicks and (self.clicks.start is None or self.clicks.start < batch_id):
+            self.clicks.add(clicks.withColumn("batch_id", F.lit(batch_id).cast("long")), start=batch_id)
+            self.last = max((t for t in (self.last, span[1]) if t is not None), default=None)
+        periods.unpersist()
         batch.unpersist()
 
-    def _moved(self, rules: DataFrame, before: DataFrame, after: DataFrame, earlier: Column) -> DataFrame:
-        """Earlier clicks that new rules take over, with their ``old`` and ``new`` rule."""
-        times = after.select("rule_time", F.lit(False).alias("new")).union(rules.select("rule_time", F.lit(True)))
-        periods = times.groupBy("rule_time").agg(F.max("new").alias("new")).withColumn(
-            "until", F.coalesce(time_slot(F.lead("rule_time").over(Window.orderBy("rule_time"))), F.lit(self.last_slot)))
-        first = time_slot(F.col("rule_time"))
-        slots = periods.where(F.col("new") & (first <= F.col("until"))).select(F.explode(F.sequence(first, F.col("until"))).alias("slot"))
-        clicks = self.clicks.rows_like(slots.where(F.col("slot") <= self.last_slot)).where(earlier).select("seq", "event_time", "data")
-        return governed(governed(clicks, before, "old"), after, "new").where(~F.col("old.rule_id").eqNullSafe(F.col("new.rule_id")))
+    def _moved(self, taken: DataFrame, batch_id: int, few: bool) -> DataFrame:
+        """What earlier clicks take from their old rule and add to the new one, in the periods that were ``taken`` over."""
+        first, until = taken.agg(F.min(F.unix_micros("rule_time")), F.max(F.coalesce(F.unix_micros("until"), F.lit(self.last)))).first()
+        if first is None or until is None:
+            first, until = 0, -1
+        inside = F.col("event_time").between(*(F.timestamp_micros(F.lit(t)) for t in (first, until)))
+        clicks = self.clicks.rows().where(inside & (F.col("batch_id") < batch_id))
+        moves = F.array(*[F.struct(F.col(f"{rule}.rule_id").alias("rule_id"), F.lit(n).alias("n")) for rule, n in (("old", -1), ("new", 1))])
+        return during(clicks, taken, (first, until), few).where("new IS NOT NULL").select(F.explode(moves).alias("move"), "data").select(
+            "move.rule_id", "move.n", "data")
 
     def totals(self) -> DataFrame:
         """One row per rule that governs a click: ``rule_id, value, clicks, total_data``."""

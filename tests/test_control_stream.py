@@ -41,6 +41,18 @@ def test_periods_equal_the_interleaved_scan(spark):
     assert rows[0] == rows[1] and rows[2] == rows[3] and len(rows[0]) == len(rows[2]) == 201
 
 
+def test_clicks_are_not_shuffled_to_meet_a_few_rules(spark):
+    clicks, rules = made(1)
+    found = enrich.attach_latest_rule(spark.createDataFrame(clicks, SCHEMAS["click_events"]), spark.createDataFrame(rules, SCHEMAS["rule_updates"]))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_rules_count_however_late_they_come(spark, tmp_path):
     clicks, rules = made(2)
 
