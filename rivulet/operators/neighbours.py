@@ -1,10 +1,11 @@
 """Exact k-nearest neighbours of vectors of any length, with distances to pivots to skip most of them.
 
 Training vectors are ordered by their nearest pivot and the distance to it, and packed into blocks of
-similar ones. From its own distances to the pivots, a query knows how near a block's vectors can be at
-best. It first reads the most promising blocks, and then only those that can still hold something
-nearer than what it has found. Queries are packed by block, so distances are computed between whole
-matrices, and the work for a block that many queries need is spread over many tasks.
+similar ones, and neighbouring pieces into blocks. From its own distances to the pivots, a query knows how
+near a piece's vectors can be at best. It first reads the most promising blocks, and then only those that
+can still hold something nearer than what it has found. A query is sent to a block once, however many of
+its pieces it needs, so blocks are as large as a task can well hold. Distances are computed between whole
+matrices, and each block is copied to several tasks that share its queries.
 
 Equal training vectors are equally far from everything, so only those with the smallest ids are kept,
 and equal queries share one search.
@@ -23,8 +24,11 @@ from pyspark.sql import functions as F
 from rivulet.session import cut_lineage, ship_package
 
 PIVOTS = 256  # sampled from the training vectors
-BLOCK_BYTES = 1 << 20  # of vectors packed together
-BLOCKS = 1 << 16  # at most; in larger tables blocks hold more
+PIECE_BYTES = 1 << 20  # of vectors packed together
+PIECES = 1 << 16  # about so many at most; in larger tables they hold more
+BLOCK_BYTES = 1 << 26  # of vectors that a task holds at once
+TASKS = 64  # that compare vectors, at least
+PACK = 1 << 10  # queries sent together
 _CELLS = 1 << 22  # distances held at once
 _SLACK = 1e-9  # relative error allowed for in bounds
 
@@ -83,7 +87,7 @@ def _packed(least: int):
             sizes, cells = np.diff(vectors.offsets.to_numpy()), batch.column("cell").to_numpy()
             starts = np.flatnonzero((np.diff(sizes, prepend=-1) != 0) | (np.diff(cells, prepend=-1) != 0))
             for start, end in zip(starts, np.append(starts[1:], len(batch)), strict=True):
-                rows = max(least, BLOCK_BYTES // (8 * max(int(sizes[start]), 1)), 1)
+                rows = max(least, min(PIECE_BYTES, BLOCK_BYTES) // (8 * max(int(sizes[start]), 1)), 1)
                 for at in range(start, end, rows):
                     part = batch.slice(at, min(rows, end - at))
                     far = part.column("far").to_numpy()
@@ -98,7 +102,7 @@ def _packed(least: int):
 
 @dataclass
 class Map:
-    """Where the training vectors are: the pivots, and what is known of each block."""
+    """Where the training vectors are: the pivots, and what is known of each piece, in the order of their blocks."""
 
     pivots: dict[int, np.ndarray]
     blocks: dict[int, dict[str, np.ndarray]]  # by vector length
@@ -120,18 +124,20 @@ class Map:
             own = far.argmin(axis=1)
             to = far[:, known["cell"]]
             apart = between[own][:, known["cell"]]
-            with np.errstate(all="ignore"):  # vectors of a block are nearer to its pivot than to the query's
+            with np.errstate(all="ignore"):  # vectors of a piece are nearer to its pivot than to the query's
                 nearest = np.where(apart > 0, (to * to - far.min(axis=1)[:, None] ** 2) / (2 * apart), 0)
             nearest = np.fmax(np.fmax(nearest, 0), np.fmax(to - known["high"], known["low"] - to))
             order = np.argsort(nearest, axis=1, kind="stable")
             counts = known["n"][order]
             first = np.zeros(nearest.shape, dtype=bool)
             np.put_along_axis(first, order, np.cumsum(counts, axis=1) - counts < wanted, axis=1)
+            blocks, starts = np.unique(known["block"], return_index=True)
+            read = np.logical_or.reduceat(first, starts, axis=1)
             if reach is not None:
                 slack = _SLACK * (1 + to + known["high"])
-                first = ~first & ~(nearest - slack > reach[start:start + step, None])
-            for block in np.flatnonzero(first.any(axis=0)):
-                yield int(known["block"][block]), np.flatnonzero(first[:, block]) + start
+                read = ~read & np.logical_or.reduceat(~(nearest - slack > reach[start:start + step, None]), starts, axis=1)
+            for block in np.flatnonzero(read.any(axis=0)):
+                yield int(blocks[block]), np.flatnonzero(read[:, block]) + start
 
 
 def _addressed(where: Map, wanted: int):
@@ -141,10 +147,12 @@ def _addressed(where: Map, wanted: int):
             reach = batch.column("reach").to_numpy(zero_copy_only=False) if "reach" in batch.schema.names else None
             ids = batch.column("query").to_numpy()
             for rows, points in _matrices(batch.column("vector")):
-                for block, some in where.needed(points, wanted, None if reach is None else reach[rows]):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([block]), pa.array([ids[rows[some]]], pa.list_(pa.int64())),
-                         pa.array([points[some].ravel()], pa.list_(pa.float64()))], ["block", "queries", "asked"])
+                for block, all_asking in where.needed(points, wanted, None if reach is None else reach[rows]):
+                    for start in range(0, len(all_asking), PACK):
+                        some = all_asking[start:start + PACK]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([block]), pa.array([ids[rows[some]]], pa.list_(pa.int64())),
+                             pa.array([points[some].ravel()], pa.list_(pa.float64()))], ["block", "queries", "asked"])
     return step
 
 
@@ -163,14 +171,24 @@ def closest(points: np.ndarray, ids: np.ndarray, query: np.ndarray, rough: np.nd
 
 
 def _measured(wanted: int):
-    """The nearest vectors of a block for each query packed for it."""
+    """The nearest vectors of a block for each query sent to it. A block's pieces come first, then its queries."""
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, pieces = None, []
         for batch in batches:
             for i in range(len(batch)):
+                if task != (task := batch.column("task")[i].as_py()):
+                    pieces = []
                 ids, labels, points, queries, asked = (
                     batch.column(c)[i].values for c in ("ids", "labels", "points", "queries", "asked"))
-                ids, queries = ids.to_numpy(), queries.to_numpy()
-                points, asked = points.to_numpy().reshape(len(ids), -1), asked.to_numpy().reshape(len(queries), -1)
+                if queries is None:
+                    pieces.append((ids.to_numpy(), labels, points.to_numpy().reshape(len(ids), -1)))
+                    continue
+                if len(pieces) > 1:
+                    ids, labels, points = zip(*pieces, strict=True)
+                    pieces = [(np.concatenate(ids), pa.concat_arrays(labels), np.concatenate(points))]
+                ids, labels, points = pieces[0]
+                queries = queries.to_numpy()
+                asked = asked.to_numpy().reshape(len(queries), -1)
                 found = []
                 some = max(1, _CELLS // len(ids))
                 for start in range(0, len(queries), some):
@@ -186,8 +204,16 @@ def _measured(wanted: int):
     return step
 
 
+def _blocks(sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The block of each piece. Blocks hold vectors of one length, and are smaller if that keeps more tasks busy."""
+    held = counts * np.maximum(sizes, 1) * 8
+    most = min(BLOCK_BYTES, held.sum() / TASKS ** 0.5)
+    before = np.cumsum(held) - held
+    return np.unique(np.stack([sizes, before // max(most, 1)]), axis=1, return_inverse=True)[1].ravel()
+
+
 def _mapped(train: DataFrame) -> tuple[DataFrame, Map]:
-    """The training vectors (``id``, ``vector``, ``label``) in blocks, and their map."""
+    """The training vectors (``id``, ``vector``, ``label``) in pieces with their ``block``, and their map."""
     train = cut_lineage(train)
     pivots: dict[int, list] = {}
     for row in train.select("vector").orderBy(F.xxhash64("vector"), "id").limit(PIVOTS).collect():
@@ -195,12 +221,14 @@ def _mapped(train: DataFrame) -> tuple[DataFrame, Map]:
     pivots = {size: np.unique(np.array(rows, dtype=float).reshape(len(rows), size), axis=0) for size, rows in pivots.items()}
     columns = "id bigint, vector array<double>, label int, cell int, far double"
     order = [F.size("vector"), "cell", "far", "id"]
-    blocks = train.mapInArrow(_celled(pivots), columns).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        _packed(-(-train.count() // BLOCKS)),
+    pieces = train.mapInArrow(_celled(pivots), columns).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        _packed(-(-train.count() // PIECES)),
         "size int, cell int, low double, high double, n int, ids array<bigint>, labels array<int>, points array<double>")
-    blocks = cut_lineage(blocks.withColumn("block", F.monotonically_increasing_id()))
-    facts = blocks.select("size", "block", "cell", "low", "high", "n").toPandas()
-    return blocks, Map(pivots, {int(size): {c: rows[c].to_numpy() for c in rows} for size, rows in facts.groupby("size")})
+    pieces = cut_lineage(pieces.withColumn("piece", F.monotonically_increasing_id()))
+    facts = pieces.select("piece", "size", "cell", "low", "high", "n").toPandas().sort_values(["size", "piece"])
+    facts["block"] = _blocks(facts["size"].to_numpy(), facts["n"].to_numpy())
+    numbers = train.sparkSession.createDataFrame(facts[["piece", "block"]], "piece bigint, block bigint")
+    return pieces.join(numbers, "piece"), Map(pivots, {int(size): {c: rows[c].to_numpy() for c in rows} for size, rows in facts.groupby("size")})
 
 
 def nearest(train: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -222,10 +250,16 @@ def nearest(train: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     queries = queries.where("vector IS NOT NULL").withColumn("place", _place(F.col("vector")))
     places = cut_lineage(queries.groupBy("place").agg(F.min("id").alias("query"), F.first("vector").alias("vector")))
 
+    n_blocks = 1 + max((int(known["block"].max()) for known in where.blocks.values()), default=0)
+    copies = -(-TASKS // n_blocks)
+
     def read(asking: DataFrame, addressed: Callable) -> DataFrame:
-        packs = asking.mapInArrow(addressed, "block bigint, queries array<bigint>, asked array<double>")
-        met = packs.join(blocks.select("block", "ids", "labels", "points").hint("merge"), "block")
-        return met.drop("block").mapInArrow(_measured(wanted), f"query bigint, found {_FOUND}")
+        packs = asking.mapInArrow(addressed, "block bigint, queries array<bigint>, asked array<double>").withColumn(
+            "copy", F.pmod(F.xxhash64("queries"), F.lit(copies)))
+        held = blocks.select("block", "ids", "labels", "points", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))).alias("copy"))
+        met = held.unionByName(packs, allowMissingColumns=True).withColumn("task", (F.col("block") * copies + F.col("copy")).cast("int"))
+        met = met.repartitionById(n_blocks * copies, F.col("task")).sortWithinPartitions("task", F.col("queries").isNotNull())
+        return met.select("task", "ids", "labels", "points", "queries", "asked").mapInArrow(_measured(wanted), f"query bigint, found {_FOUND}")
 
     best = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, wanted)
     first = cut_lineage(read(places.select("query", "vector"), _addressed(where, wanted)).groupBy("query").agg(best.alias("found")))

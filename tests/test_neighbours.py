@@ -62,3 +62,12 @@ def test_far_blocks_are_skipped():
     assert first == {(q // 3, q) for q in range(24)}
     assert list(where.needed(queries, 5, np.full(24, 6.0))) == []
     assert sum(len(some) for _, some in where.needed(queries, 5, np.full(24, np.inf))) == 24 * 7
+
+
+def test_a_query_is_sent_to_a_block_once():
+    rng = np.random.default_rng(2)
+    pivots = rng.normal(size=(8, 16))
+    facts = {"block": np.arange(8) // 4, "cell": np.arange(8), "low": np.zeros(8), "high": np.full(8, 6.0), "n": np.full(8, 100)}
+    where = neighbours.Map({16: pivots}, {16: facts})
+    sent = [(block, int(q)) for reach in (None, np.full(24, np.inf)) for block, some in where.needed(np.repeat(pivots, 3, axis=0), 5, reach) for q in some]
+    assert sorted(sent) == [(block, q) for block in range(2) for q in range(24)]
